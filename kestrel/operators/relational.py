@@ -143,3 +143,13 @@ def dense_index(df: DataFrame, column: str, name: str = "idx") -> DataFrame:
     return numbered.join(F.broadcast(offsets), on="_b").select(
         column, (F.col("_off") + F.col("_r") - 1).cast("int").alias(name)
     )
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Hint a broadcast only after counting that ``df`` holds at most ``max_rows`` rows.
+
+    Above the bound the plain DataFrame is returned and Spark plans a shuffle join, so a
+    dimension table that grows with the data never overwhelms executor memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
