@@ -155,30 +155,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def lag_within_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], parts: int | None = None) -> DataFrame:
+def lag_within_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], slice_by: Column) -> DataFrame:
     """Add ``prev_<col>`` = the previous row's value within ``key`` by ``order`` (NULL for the first).
 
-    Skew-safe: rows are range-partitioned on (key, order...), so a key holding a third of all
-    rows is spread over many tasks instead of one window partition.  Each task computes the
-    lag inside its slice; the first row of a slice takes its predecessor from the last row
-    of the previous slice of the same key, found on a table of one row per (slice, key).
+    Skew-safe: rows are windowed per (key, slice), where ``slice_by`` is an expression that
+    never decreases along ``order`` (a month of a timestamp, say), so a key holding a third
+    of all rows is spread over many window partitions.  The first row of a slice takes its
+    predecessor from the last row of the key's previous slice, found on a table with one
+    row per (key, slice).  Slices are deterministic, so both uses of the input agree.
     """
     from pyspark.sql import Window
 
     order = list(order)
-    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
-    w = Window.partitionBy("_slice", key).orderBy(*order)
-    out = ranged
+    sliced = df.withColumn("_slice", slice_by)
+    w = Window.partitionBy(key, "_slice").orderBy(*order)
+    out = sliced
     for c in cols:
         out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
     out = out.withColumn("_pos", F.row_number().over(w))
     ordkey = F.struct(*order)
-    tails = ranged.groupBy("_slice", key).agg(F.max(F.struct(ordkey.alias("_o"), *[F.col(c) for c in cols])).alias("_t"))
-    # One row per (slice, key): at most slices + keys rows; a window over a key's slices is bounded by the slice count.
+    tails = sliced.groupBy(key, "_slice").agg(F.max(F.struct(ordkey.alias("_o"), *[F.col(c) for c in cols])).alias("_t"))
+    # One row per (key, slice); a key's window here holds one row per slice, not per trip.
     ws = Window.partitionBy(key).orderBy("_slice")
-    carry = tails.select("_slice", key, *[F.lag(F.col(f"_t.{c}")).over(ws).alias(f"_carry_{c}") for c in cols])
-    out = out.join(carry, on=["_slice", key], how="left")
+    carry = tails.select(key, "_slice", *[F.lag(F.col(f"_t.{c}")).over(ws).alias(f"_carry_{c}") for c in cols])
+    out = out.join(carry, on=[key, "_slice"], how="left")
     for c in cols:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_pos") == 1, F.col(f"_carry_{c}")).otherwise(F.col(f"prev_{c}")))
     return out.drop("_slice", "_pos", *[f"_carry_{c}" for c in cols])

@@ -215,7 +215,7 @@ u AS (SELECT DISTINCT least(from_id, to_id) AS a, greatest(from_id, to_id) AS b
 bd AS (SELECT a AS s, b AS d FROM u UNION ALL SELECT b, a FROM u),
 k AS (SELECT v.id, count(bd.s) AS k FROM v LEFT JOIN bd ON bd.s = v.id GROUP BY v.id),
 t AS (SELECT x.s AS id, count(*) / 2 AS t FROM bd x JOIN bd y ON x.s = y.s AND x.d < y.d JOIN u ON u.a = least(x.d, y.d) AND u.b = greatest(x.d, y.d) GROUP BY x.s),
-g AS (SELECT sum(coalesce(t.t, 0) * 2)::DOUBLE / 2 * 3 / 3 AS tt, sum(k.k * (k.k - 1) / 2) AS triples FROM k LEFT JOIN t USING (id))
+g AS (SELECT sum(coalesce(t.t * 2, 0))::DOUBLE AS tt, sum(k.k * (k.k - 1) / 2) AS triples FROM k LEFT JOIN t USING (id))
 SELECT k.id AS product_id, k.k AS degree, CAST(coalesce(t.t * 2, 0) AS BIGINT) AS triangles,
   CASE WHEN k.k >= 2 THEN 2 * coalesce(t.t * 2, 0) / (k.k * (k.k - 1)) END AS local,
   (SELECT tt / triples FROM g) AS global_transitivity
@@ -228,11 +228,11 @@ vv AS (SELECT t, src AS id FROM e UNION SELECT t, dst FROM e),
 u AS (SELECT DISTINCT t, least(src, dst) AS a, greatest(src, dst) AS b FROM e),
 bd AS (SELECT t, a AS s, b AS d FROM u UNION ALL SELECT t, b, a FROM u),
 k AS (SELECT t, s, count(*) AS k FROM bd GROUP BY ALL),
-tri AS (SELECT x.t, count(*) / 3 AS c FROM u x JOIN u y ON x.t = y.t AND x.a = y.a AND x.b < y.b JOIN u z ON z.t = x.t AND z.a = x.b AND z.b = y.b GROUP BY x.t)
+tri AS (SELECT x.t, count(*) AS c FROM u x JOIN u y ON x.t = y.t AND x.a = y.a AND x.b < y.b JOIN u z ON z.t = x.t AND z.a = x.b AND z.b = y.b GROUP BY x.t)
 SELECT n.t AS purchase_date, n.nv AS n_vertices, m.ne AS n_edges, m.ne / (n.nv * (n.nv - 1))::DOUBLE AS density,
   (SELECT count(*) FROM e e1 JOIN e e2 ON e1.t = e2.t AND e1.src = e2.dst AND e1.dst = e2.src WHERE e1.t = n.t)::DOUBLE / m.ne AS reciprocity,
   CASE WHEN (SELECT sum(k * (k - 1) / 2) FROM k WHERE k.t = n.t) > 0 THEN
-    3 * coalesce((SELECT tri.c FROM tri WHERE tri.t = n.t), 0) * 3 / 3 / (SELECT sum(k * (k - 1) / 2) FROM k WHERE k.t = n.t) END AS transitivity
+    3 * coalesce((SELECT tri.c FROM tri WHERE tri.t = n.t), 0) / (SELECT sum(k * (k - 1) / 2) FROM k WHERE k.t = n.t) END AS transitivity
 FROM (SELECT t, count(*) AS nv FROM vv GROUP BY t) n JOIN (SELECT t, count(*) AS ne FROM e GROUP BY t) m USING (t)
 """
 

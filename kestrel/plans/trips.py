@@ -81,7 +81,8 @@ def diameter(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle seconds before each trip of a bike and whether the bike moved between trips."""
     t = trips(spark, data_dir).select("trip_id", "bike_id", "start_time", "stop_time", "from_station_id", "to_station_id")
-    g = relational.lag_within_key(t, "bike_id", ["start_time", "trip_id"], ["stop_time", "to_station_id"])
+    month = F.date_trunc("month", F.col("start_time").cast("timestamp"))
+    g = relational.lag_within_key(t, "bike_id", ["start_time", "trip_id"], ["stop_time", "to_station_id"], month)
     idle = F.unix_seconds(F.col("start_time").cast("timestamp")) - F.unix_seconds(F.col("prev_stop_time").cast("timestamp"))
     return g.select("trip_id", "bike_id", idle.cast("long").alias("idle_seconds"),
                     F.when(F.col("prev_to_station_id").isNotNull(), F.col("prev_to_station_id") != F.col("from_station_id")).alias("moved"))
@@ -141,10 +142,11 @@ c AS (SELECT from_station_id AS station_id, min(from_station_name) AS station_na
 SELECT * FROM c WHERE n_trips = (SELECT max(n_trips) FROM c)
 """
 
-STATION_GRAPH_SQL = "WITH " + _TRIPS_SQL + """
-SELECT usertype, from_station_id, to_station_id, count(*) AS n_trips,
-  count(*) / (SELECT count(*) FROM t t2 WHERE t2.usertype IS NOT DISTINCT FROM t.usertype)::DOUBLE AS share
-FROM t GROUP BY ALL
+STATION_GRAPH_SQL = "WITH " + _TRIPS_SQL + """,
+c AS (SELECT usertype, from_station_id, to_station_id, count(*) AS n_trips FROM t GROUP BY ALL),
+u AS (SELECT usertype, count(*) AS tot FROM t GROUP BY ALL)
+SELECT c.usertype, from_station_id, to_station_id, n_trips, n_trips / tot::DOUBLE AS share
+FROM c JOIN u ON c.usertype IS NOT DISTINCT FROM u.usertype
 """
 
 GEO_DISTANCE_SQL = "WITH " + _TRIPS_SQL + """,
