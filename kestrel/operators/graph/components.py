@@ -83,3 +83,36 @@ def greedy_modularity(und: DataFrame, vertices: DataFrame, max_rounds: int = 200
             "id", F.coalesce("new", "community").alias("community"), "k")
         memb = cut_lineage(memb)
     return memb.select("id", "community")
+
+
+def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: float = 0.05, max_rounds: int = 50) -> DataFrame:
+    """(id, community): divisive clustering by repeatedly cutting the most central edges.
+
+    Each round computes exact edge betweenness of the remaining graph (both directions of
+    an undirected edge summed), removes the ``batch_share`` of remaining edges with the
+    highest values (at least one edge), and scores the connected components of what remains
+    by modularity on the original graph.  The best-scoring partition seen is returned.
+    Cutting edges in batches rather than one at a time is what makes the rounds affordable.
+    """
+    from kestrel.operators.graph.paths import edge_betweenness
+    from kestrel.operators.graph.structure import modularity
+
+    current = cut_lineage(und.select("a", "b"))
+    best, best_q = None, None
+    for _ in range(max_rounds):
+        m = current.count()
+        if m == 0:
+            break
+        eb = edge_betweenness(both_directions(current), vertices)
+        per_edge = eb.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "betweenness").groupBy(
+            "a", "b").agg(F.sum("betweenness").alias("eb"))
+        k = max(1, int(m * batch_share))
+        cut = per_edge.orderBy(F.desc("eb"), "a", "b").limit(k).select("a", "b")
+        current = cut_lineage(current.join(cut, on=["a", "b"], how="left_anti"))
+        memb = cut_lineage(connected_components(current, vertices).withColumnRenamed("component", "community"))
+        q = modularity(und, memb).first()["modularity"]
+        if best_q is None or (q is not None and q > best_q):
+            best, best_q = memb, q
+    if best is None:
+        return vertices.select("id", F.col("id").alias("community"))
+    return best.select("id", "community")

@@ -172,6 +172,13 @@ def communities_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select(F.col("id").alias("customer_id"), "community")
 
 
+def communities_bridges(spark: SparkSession, data_dir: str, batch_share: float = 0.05) -> DataFrame:
+    """Communities from cutting the highest-betweenness calls in batches; best modularity kept."""
+    v, und = call_graph(spark, data_dir)
+    c = components.edge_betweenness_split(und, v.select("id"), batch_share=batch_share)
+    return c.select(F.col("id").alias("customer_id"), "community")
+
+
 def communities_walk(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
     """Random-walk (power iteration) clustering into ``k`` groups; customers without calls get NULL."""
     from pyspark.ml.clustering import PowerIterationClustering

@@ -67,26 +67,29 @@ def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed(raw: DataFrame) -> DataFrame:
-    """Integers from the text measures, and the flight date."""
-    return raw.select(
-        F.make_date("year", "month", "day").alias("flight_date"),
-        "year", "month", "day", "dep_time",
-        int_from_text("dep_delay").alias("dep_delay"),
-        "arr_time",
-        int_from_text("arr_delay").alias("arr_delay"),
-        "carrier", "tailnum", "flight", "origin", "dest",
-        int_from_text("air_time").alias("air_time"),
-        "distance", "hour", "minute", "loaded_at",
-    )
+    """Integers from the text measures, and the flight date; absent columns are skipped."""
+    have = set(raw.columns)
+    cols = [F.make_date("year", "month", "day").alias("flight_date")]
+    for c in [f.name for f in FEED_SCHEMA.fields]:
+        if c in have:
+            cols.append(int_from_text(c).alias(c) if c in TEXT_MEASURES else F.col(c))
+    return raw.select(*cols)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_feed(spark, data_dir).distinct()
 
 
-def current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest load per flight identity, typed."""
-    return typed(relational.latest_per_key(raw_feed(spark, data_dir), IDENTITY, ["loaded_at"]))
+def current_flights(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Newest load per flight identity, typed.
+
+    ``columns`` names the feed columns a job needs besides the identity; only those are
+    carried through the newest-row aggregate, so the Parquet scan reads only them.
+    """
+    raw = raw_feed(spark, data_dir)
+    if columns is not None:
+        raw = raw.select(*IDENTITY, "loaded_at", *[c for c in columns if c not in IDENTITY and c != "loaded_at"])
+    return typed(relational.latest_per_key(raw, IDENTITY, ["loaded_at"]))
 
 
 # --------------------------------------------------------------------------- ingest and versions
@@ -189,7 +192,7 @@ def plane_age(spark: SparkSession, data_dir: str) -> DataFrame:
     planes = read_table(spark, data_dir, "planes").select(
         "tailnum", F.col("year").alias("plane_year"), "seats", "manufacturer"
     )
-    cur = current_flights(spark, data_dir).select(*IDENTITY, "tailnum")
+    cur = current_flights(spark, data_dir, ["tailnum"]).select(*IDENTITY, "tailnum")
     return cur.join(planes, on="tailnum", how="inner").select(
         *IDENTITY, "tailnum", "plane_year", (F.col("year") - F.col("plane_year")).alias("plane_age"),
         "seats", "manufacturer",
@@ -204,7 +207,7 @@ def plane_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- summaries
 
 def origin_carrier_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = current_flights(spark, data_dir)
+    f = current_flights(spark, data_dir, ["dep_delay", "air_time", "distance"])
     speed = F.when(F.col("air_time") > 0, F.col("distance") / (F.col("air_time") / 60.0))
     return f.groupBy("origin", "carrier").agg(
         F.count(F.lit(1)).alias("n_flights"),
@@ -216,7 +219,7 @@ def origin_carrier_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_routes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    counts = current_flights(spark, data_dir).groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("n_flights"))
+    counts = current_flights(spark, data_dir, ["dest"]).groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("n_flights"))
     ranked = relational.top_k(counts, [F.desc("n_flights"), F.asc("origin"), F.asc("dest")], k)
     return ranked.select("rank", "origin", "dest", "n_flights")
 
@@ -244,7 +247,7 @@ def carrier_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     The grid is the product of the distinct carriers and the distinct months, i.e. the
     output itself; both lists are category lists, not fact rows.
     """
-    f = current_flights(spark, data_dir)
+    f = current_flights(spark, data_dir, [])
     carriers = raw_feed(spark, data_dir).select("carrier").distinct()
     months = raw_feed(spark, data_dir).select("year", "month").distinct()
     counts = f.groupBy("carrier", "year", "month").agg(F.count(F.lit(1)).alias("n_flights"))
@@ -255,7 +258,7 @@ def carrier_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(dt.date(y, m, d), name) for y in HOLIDAY_YEARS for (m, d, name) in HOLIDAYS]
     holidays = spark.createDataFrame(rows, "holiday_date date, holiday_name string")
-    f = current_flights(spark, data_dir)
+    f = current_flights(spark, data_dir, ["dep_delay"])
     per_day = f.groupBy(F.col("flight_date").alias("holiday_date")).agg(
         F.count(F.lit(1)).alias("n_flights"), F.avg("dep_delay").alias("mean_dep_delay")
     )
@@ -266,7 +269,7 @@ def holiday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binned_delay(spark: SparkSession, data_dir: str, band_miles: int = 250) -> DataFrame:
-    f = current_flights(spark, data_dir).where(F.col("arr_delay").isNotNull())
+    f = current_flights(spark, data_dir, ["arr_delay", "distance", "hour"]).where(F.col("arr_delay").isNotNull())
     return f.groupBy(
         F.floor(F.col("distance") / band_miles).cast("int").alias("distance_band"), "hour"
     ).agg(F.count(F.lit(1)).alias("n"), F.avg("arr_delay").alias("mean_arr_delay"))
@@ -289,7 +292,7 @@ def sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int
 
 def delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of departure delay per origin (rank error about 1/10000)."""
-    f = current_flights(spark, data_dir).where(F.col("dep_delay").isNotNull())
+    f = current_flights(spark, data_dir, ["dep_delay"]).where(F.col("dep_delay").isNotNull())
     q = F.percentile_approx("dep_delay", [0.5, 0.9, 0.99], 10000)
     return f.groupBy("origin").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "origin", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
@@ -297,20 +300,20 @@ def delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.box_stats(current_flights(spark, data_dir), "dep_delay", ["carrier"])
+    return stats.box_stats(current_flights(spark, data_dir, ["dep_delay"]), "dep_delay", ["carrier"])
 
 
 def delay_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
-    return stats.equal_width_histogram(current_flights(spark, data_dir), "dep_delay", bins)
+    return stats.equal_width_histogram(current_flights(spark, data_dir, ["dep_delay"]), "dep_delay", bins)
 
 
 def bootstrap_ci(spark: SparkSession, data_dir: str, reps: int = 1000, seed: int = 42) -> DataFrame:
-    return stats.bootstrap_mean_ci(current_flights(spark, data_dir), "arr_delay", ["carrier"], reps=reps, seed=seed)
+    return stats.bootstrap_mean_ci(current_flights(spark, data_dir, ["arr_delay"]), "arr_delay", ["carrier"], reps=reps, seed=seed)
 
 
 def permutation_test(spark: SparkSession, data_dir: str, reps: int = 1000, seed: int = 42) -> DataFrame:
     """Departure delay at the busiest origin against all others, with a permutation null interval."""
-    f = current_flights(spark, data_dir)
+    f = current_flights(spark, data_dir, ["dep_delay"])
     busiest = relational.top_k(
         f.groupBy("origin").agg(F.count(F.lit(1)).alias("_n")), [F.desc("_n"), F.asc("origin")], 1
     ).select(F.col("origin").alias("hub"))
@@ -323,11 +326,11 @@ def permutation_test(spark: SparkSession, data_dir: str, reps: int = 1000, seed:
 
 
 def delay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.fit_distributions(current_flights(spark, data_dir), "dep_delay")
+    return stats.fit_distributions(current_flights(spark, data_dir, ["dep_delay"]), "dep_delay")
 
 
 def ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.ks_normal(current_flights(spark, data_dir), "dep_delay")
+    return stats.ks_normal(current_flights(spark, data_dir, ["dep_delay"]), "dep_delay")
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
