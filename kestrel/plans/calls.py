@@ -236,15 +236,14 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     deg = structure.undirected_degree(und, v.select("id"))
     tri = structure.vertex_triangles(structure.triangles(und), v.select("id"))
     both = build.both_directions(und)
-    pr = centrality.pagerank(both, v, 0.85)
     restart = v.where(F.col("churn") == 1).select("id", F.lit(1.0).alias("weight"))
-    ppr = centrality.pagerank(both, v, 0.85, restart=restart).withColumnRenamed("pagerank", "personalized_pagerank")
+    ranks = centrality.pagerank_many(both, v, {"pagerank": None, "personalized_pagerank": restart}, 0.85)
     rn = relational_neighbor(spark, data_dir).withColumnRenamed("customer_id", "id")
     so = second_order(spark, data_dir).withColumnRenamed("customer_id", "id")
     k = F.col("degree").cast("double")
     t = (v.where(F.col("churn") == 0).select("id", "future")
          .join(deg, on="id", how="left").join(tri, on="id", how="left").join(rn, on="id", how="left")
-         .join(so, on="id", how="left").join(pr, on="id", how="left").join(ppr, on="id", how="left"))
+         .join(so, on="id", how="left").join(ranks, on="id", how="left"))
     out = t.select(
         F.col("id").alias("customer_id"), F.col("degree").cast("long"), F.col("triangles").cast("long"),
         F.when(F.col("degree") >= 2, 2 * F.col("triangles") / (k * (k - 1))).otherwise(0.0).alias("transitivity"),

@@ -118,11 +118,14 @@ def spam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("post_id", prob.alias("probability"), (prob >= 0.5).cast("int").alias("prediction"))
 
 
-def spam_holdout(spark: SparkSession, data_dir: str, estimator, counts_only: bool = True, seed: int = 42) -> DataFrame:
+def spam_holdout(spark: SparkSession, data_dir: str, estimator, counts_only: bool = True, seed: int = 42,
+                 num_features: int = 1 << 16) -> DataFrame:
+    """Fit on labelled posts outside the held-out share; predict the held-out ones."""
     from pyspark.ml import Pipeline
 
     data = labelled(spark, data_dir, seed)
-    model = Pipeline(stages=_text_stages(counts_only) + [estimator]).fit(data.where(~F.col("held_out")))
+    stages = _text_stages(counts_only, num_features) + [estimator]
+    model = Pipeline(stages=stages).fit(data.where(~F.col("held_out")))
     pred = model.transform(data.where(F.col("held_out")))
     return pred.select("post_id", "is_spam", F.col("prediction").cast("int").alias("prediction"))
 
@@ -136,7 +139,7 @@ def spam_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def spam_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.classification import LinearSVC
 
-    return spam_holdout(spark, data_dir, LinearSVC(maxIter=100, regParam=0.01))
+    return spam_holdout(spark, data_dir, LinearSVC(maxIter=50, regParam=0.01))
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

@@ -149,3 +149,17 @@ def test_value_histogram_compresses(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "v int")
     h = {r["v"]: r["_count"] for r in stats.value_histogram(df, "v").collect()}
     assert h == {1: 2, 2: 1}
+
+
+def test_merge_loads_is_order_free_and_idempotent(spark, data_dir, tmp_path):
+    feed = flights.raw_feed(spark, data_dir).withColumn("load_batch", F.date_format("loaded_at", "yyyy-MM"))
+    batches = sorted(r[0] for r in feed.select("load_batch").distinct().collect())
+    late, early = batches[len(batches) // 2:], batches[: len(batches) // 2]
+    path = str(tmp_path / "table")
+    # Later batches first, then the earlier ones, then a rerun of everything.
+    flights.merge_loads(spark, feed.where(F.col("load_batch").isin(late)), path)
+    flights.merge_loads(spark, feed.where(F.col("load_batch").isin(early)), path)
+    assert flights.merge_loads(spark, feed, path) == []
+    got = flights.current_table(spark, path).select(*flights.TYPED_COLUMNS)
+    exp = flights.current_flights(spark, data_dir).select(*flights.TYPED_COLUMNS)
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
