@@ -328,9 +328,17 @@ def price_forest(spark: SparkSession, data_dir: str, model_path: str | None = No
     return reloaded.transform(test).select("no", "salescloseprice", "prediction")
 
 
-def price_forest_importances(model) -> list[tuple[str, float]]:
-    """Feature importances of a fitted price pipeline, by feature name, descending."""
-    return ml.named_importances(model)
+def price_importances(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Named feature importances of the sale-price forest trained on past sales, descending."""
+    from pyspark.ml.regression import RandomForestRegressor
+
+    data = _model_frame(spark, data_dir)
+    train = data.where((F.col("split") == "train") & F.col("label").isNotNull())
+    rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8, seed=seed)
+    model = _price_pipeline(rf).fit(train)
+    named = ml.named_importances(model, train.limit(1))
+    rows = [(i + 1, name, float(v)) for i, (name, v) in enumerate(named)]
+    return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
 def model_comparison(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -85,15 +85,18 @@ def batch_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- spam models
 
 def _text_stages(counts_only: bool = False, num_features: int = 1 << 18):
-    from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
+    """Tokenise like ``text.letter_tokens``, drop stop words, then either exact token counts
+    over the learned vocabulary (count models) or hashed term counts weighted by IDF."""
+    from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover
 
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", gaps=True, toLowercase=True, minTokenLength=1),
         StopWordsRemover(inputCol="words", outputCol="tokens", stopWords=list(text.STOP_WORDS), caseSensitive=True),
-        HashingTF(inputCol="tokens", outputCol="tf" if not counts_only else "features", numFeatures=num_features),
     ]
-    if not counts_only:
-        stages.append(IDF(inputCol="tf", outputCol="features"))
+    if counts_only:
+        stages.append(CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0))
+    else:
+        stages += [HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features), IDF(inputCol="tf", outputCol="features")]
     return stages
 
 
@@ -118,13 +121,12 @@ def spam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("post_id", prob.alias("probability"), (prob >= 0.5).cast("int").alias("prediction"))
 
 
-def spam_holdout(spark: SparkSession, data_dir: str, estimator, counts_only: bool = True, seed: int = 42,
-                 num_features: int = 1 << 16) -> DataFrame:
+def spam_holdout(spark: SparkSession, data_dir: str, estimator, counts_only: bool = True, seed: int = 42) -> DataFrame:
     """Fit on labelled posts outside the held-out share; predict the held-out ones."""
     from pyspark.ml import Pipeline
 
     data = labelled(spark, data_dir, seed)
-    stages = _text_stages(counts_only, num_features) + [estimator]
+    stages = _text_stages(counts_only) + [estimator]
     model = Pipeline(stages=stages).fit(data.where(~F.col("held_out")))
     pred = model.transform(data.where(F.col("held_out")))
     return pred.select("post_id", "is_spam", F.col("prediction").cast("int").alias("prediction"))
