@@ -85,20 +85,23 @@ def greedy_modularity(und: DataFrame, vertices: DataFrame, max_rounds: int = 200
     return memb.select("id", "community")
 
 
-def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: float = 0.05, max_rounds: int = 50) -> DataFrame:
+def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: float = 0.05, max_rounds: int = 50,
+                           patience: int = 3) -> DataFrame:
     """(id, community): divisive clustering by repeatedly cutting the most central edges.
 
     Each round computes exact edge betweenness of the remaining graph (both directions of
     an undirected edge summed), removes the ``batch_share`` of remaining edges with the
     highest values (at least one edge), and scores the connected components of what remains
-    by modularity on the original graph.  The best-scoring partition seen is returned.
-    Cutting edges in batches rather than one at a time is what makes the rounds affordable.
+    by modularity on the original graph.  The best-scoring partition seen is returned; the
+    cutting stops once ``patience`` rounds in a row bring no improvement, since modularity
+    along the cutting sequence rises to a peak and then falls.  Cutting edges in batches
+    rather than one at a time is what makes the rounds affordable.
     """
     from kestrel.operators.graph.paths import edge_betweenness
     from kestrel.operators.graph.structure import modularity
 
     current = cut_lineage(und.select("a", "b"))
-    best, best_q = None, None
+    best, best_q, stale = None, None, 0
     for _ in range(max_rounds):
         m = current.count()
         if m == 0:
@@ -111,8 +114,12 @@ def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: flo
         current = cut_lineage(current.join(cut, on=["a", "b"], how="left_anti"))
         memb = cut_lineage(connected_components(current, vertices).withColumnRenamed("component", "community"))
         q = modularity(und, memb).first()["modularity"]
-        if best_q is None or (q is not None and q > best_q):
-            best, best_q = memb, q
+        if best_q is None or (q is not None and q > best_q + 1e-12):
+            best, best_q, stale = memb, q, 0
+        else:
+            stale += 1
+            if stale >= patience:
+                break
     if best is None:
         return vertices.select("id", F.col("id").alias("community"))
     return best.select("id", "community")
