@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.iterate import cut_lineage
 from kestrel.operators.stats import pearson_from_moments
 
 
@@ -135,11 +136,13 @@ def triad_census(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     d = dyads(edges)
     kind = (F.when((F.col("_f") == 1) & (F.col("_r") == 1), F.lit("M"))
             .when(F.col("_f") == 1, F.lit("F")).otherwise(F.lit("R")))
-    d = d.withColumn("kind", kind).select("a", "b", "kind")
+    d = cut_lineage(d.withColumn("kind", kind).select("a", "b", "kind"))
     und = d.select("a", "b")
     n_df = vertices.agg(F.count(F.lit(1)).alias("n"))
-    deg = undirected_degree(und)
-    common = edge_triangles(triangles(und))
+    deg = cut_lineage(undirected_degree(und))
+    # The triangle listing feeds both the one-link arithmetic and the closed-triad classes.
+    tri = cut_lineage(triangles(und))
+    common = edge_triangles(tri)
 
     # One-linked-pair triads: third vertex adjacent to neither end.
     da = deg.select(F.col("id").alias("a"), F.col("degree").alias("da"))
@@ -167,7 +170,6 @@ def triad_census(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
     # Closed triads: classify each triangle by its three dyads.
-    tri = triangles(und)
     dk = d.select("a", "b", "kind")
 
     def kind_of(x, y, name):
