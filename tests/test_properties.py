@@ -163,3 +163,26 @@ def test_merge_loads_is_order_free_and_idempotent(spark, data_dir, tmp_path):
     got = flights.current_table(spark, path).select(*flights.TYPED_COLUMNS)
     exp = flights.current_flights(spark, data_dir).select(*flights.TYPED_COLUMNS)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_weighted_transitivity_against_brute_force(spark, data_dir):
+    from kestrel.plans import trips
+
+    t = trips.trips(spark, data_dir).select("from_station_id", "to_station_id").toPandas()
+    t = t[t.from_station_id != t.to_station_id]
+    w = {}
+    for a, b in zip(t.from_station_id, t.to_station_id):
+        key = (min(a, b), max(a, b))
+        w[key] = w.get(key, 0) + 1
+    nb = {}
+    for (a, b), c in w.items():
+        nb.setdefault(a, {})[b] = c
+        nb.setdefault(b, {})[a] = c
+    got = {r["station_id"]: r["weighted_transitivity"] for r in trips.weighted_transitivity(spark, data_dir).collect()}
+    for i, adj in nb.items():
+        k, s = len(adj), sum(adj.values())
+        if k < 2:
+            assert got[i] is None
+            continue
+        num = sum((adj[j] + adj[h]) / 2 for j in adj for h in adj if j != h and h in nb.get(j, {}))
+        assert got[i] == pytest.approx(num / (s * (k - 1)))
