@@ -333,7 +333,7 @@ def ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.ks_normal(current_flights(spark, data_dir, ["dep_delay"]), "dep_delay")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- the same results in SQL (DuckDB)
 
 _TYPED_SQL = """
 typed AS (

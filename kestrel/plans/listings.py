@@ -451,7 +451,7 @@ def walkscore_join(listings: DataFrame, scores: DataFrame, digits: int = 5) -> D
     return left.join(right, on=["_lat", "_lon"], how="left").drop("_lat", "_lon")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- the same results in SQL (DuckDB)
 
 NOT_ASSUMABLE_SQL = """
 SELECT no, assumablemortgage FROM listings

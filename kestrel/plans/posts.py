@@ -144,7 +144,7 @@ def spam_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return spam_holdout(spark, data_dir, LinearSVC(maxIter=50, regParam=0.01))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- the same results in SQL (DuckDB)
 
 _STOPS_SQL = "[" + ", ".join(f"'{w}'" for w in text.STOP_WORDS) + "]"
 
