@@ -68,3 +68,16 @@ def normal_cdf(z: Column) -> Column:
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
+
+
+def hash_fold(seed: int | str, k: int, *keys: str | Column) -> Column:
+    """Fold number 0..k-1 fixed by the seed and the row key (same under any partitioning)."""
+    return F.floor(hash_uniform(seed, *keys) * k).cast("int")
+
+
+def arrow_udf(fn, return_type):
+    """A Python function as a column function whose rows cross to Python in Arrow batches.
+
+    Use only where no built-in expresses the logic: it leaves whole-stage code generation.
+    """
+    return F.udf(fn, return_type, useArrow=True)

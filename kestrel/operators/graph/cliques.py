@@ -55,3 +55,28 @@ def maximal_cliques(und: DataFrame, min_size: int = 3, max_levels: int = 10_000)
     if out is None:
         return und.sparkSession.createDataFrame([], "members array<bigint>, size int")
     return out
+
+
+def cliques_of_size(und: DataFrame, size: int) -> DataFrame:
+    """Every clique (not only maximal ones) with exactly ``size`` members, as ascending arrays."""
+    o = oriented(und)
+    if size == 2:
+        return o.select(F.array_sort(F.array("u", "v")).alias("members"))
+    outs = o.groupBy("u").agg(F.collect_list("v").alias("nb"))
+    empty = F.array().cast("array<bigint>")
+    nu = outs.select(F.col("u"), F.col("nb").alias("nbu"))
+    nv = outs.select(F.col("u").alias("v"), F.col("nb").alias("nbv"))
+    level = cut_lineage(o.join(nu, on="u", how="left").join(nv, on="v", how="left").select(
+        F.array("u", "v").alias("members"), F.array_intersect(F.coalesce("nbu", empty), F.coalesce("nbv", empty)).alias("cand")))
+    for _ in range(size - 2):
+        grow = level.where(F.size("cand") > 0).select("members", "cand", F.explode("cand").alias("x"))
+        nx = outs.select(F.col("u").alias("x"), F.col("nb").alias("nbx"))
+        level = cut_lineage(grow.join(nx, on="x", how="left").select(
+            F.concat("members", F.array("x")).alias("members"), F.array_intersect("cand", F.coalesce("nbx", empty)).alias("cand")))
+    return level.select(F.array_sort("members").alias("members"))
+
+
+def clique_neighborhood(und: DataFrame, size: int, vertex) -> DataFrame:
+    """Cliques of ``size`` members that hold ``vertex``, and the distinct members they bring."""
+    held = cliques_of_size(und, size).where(F.array_contains("members", F.lit(vertex)))
+    return held.select("members", F.explode("members").alias("member"))

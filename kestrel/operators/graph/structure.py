@@ -256,3 +256,12 @@ def modularity(und: DataFrame, membership: DataFrame) -> DataFrame:
     per = deg.join(inside, on="community", how="left").fillna(0, subset=["l"]).crossJoin(F.broadcast(m))
     q = F.col("l") / F.col("_m") - F.pow(F.col("d") / (2 * F.col("_m")), 2)
     return per.agg(F.sum(q).alias("modularity"))
+
+
+def community_summary(und: DataFrame, membership: DataFrame, min_size: int = 1, max_size: int | None = None) -> DataFrame:
+    """Size of each community, kept within a size band, with the partition's modularity on every row."""
+    sizes = membership.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+    band = F.col("size") >= min_size
+    if max_size is not None:
+        band = band & (F.col("size") <= max_size)
+    return sizes.where(band).crossJoin(F.broadcast(modularity(und, membership)))

@@ -127,6 +127,24 @@ def maximal_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
     return cliques.maximal_cliques(und, 3)
 
 
+def clique_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: how many maximal cliques of three or more hold them, and the largest size."""
+    v, und = call_graph(spark, data_dir)
+    mc = cliques.maximal_cliques(und, 3)
+    per = mc.select(F.explode("members").alias("id"), "size").groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_cliques"), F.max("size").alias("largest"))
+    out = v.select("id").join(per, on="id", how="left").fillna(0, subset=["n_cliques", "largest"])
+    return out.select(F.col("id").alias("customer_id"), F.col("n_cliques").cast("long"), F.col("largest").cast("int"))
+
+
+def community_summary(spark: SparkSession, data_dir: str, min_size: int = 2) -> DataFrame:
+    """Sizes of the greedy modularity communities with at least ``min_size`` members, and modularity."""
+    v, und = call_graph(spark, data_dir)
+    memb = components.greedy_modularity(und, v)
+    return structure.community_summary(und, memb, min_size).select(
+        F.col("community").alias("community"), F.col("size").cast("long"), "modularity")
+
+
 def plan_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
     v, und = call_graph(spark, data_dir)
     e = _labelled_pairs(v, und, "plan")

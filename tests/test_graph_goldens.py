@@ -115,3 +115,25 @@ def test_greedy_communities_stop_when_no_merge_helps(graph):
     for (ca, cb), e in between.items():
         assert 2 * (e / (2 * m) - tot[ca] * tot[cb] / (2 * m) ** 2) <= 1e-12
     assert not math.isnan(q)
+
+
+def test_graph_utilities(graph, spark):
+    v, und = graph
+    both = build.both_directions(und)
+    d = IDS["D"]
+    nb = {r["neighbor"] for r in build.neighbors(both, spark.createDataFrame([(d,)], "id long"), "out").collect()}
+    assert nb == {IDS[c] for c in "ABCEFG"}
+    keep = spark.createDataFrame([(IDS[c],) for c in "ABCD"], "id long")
+    assert build.induced_subgraph(both, keep).count() == 12  # K4 in both directions
+    assert build.incident_edges(both, keep.where(f"id = {IDS['J']}"), "all").count() == 0
+    held = cliques.clique_neighborhood(und, 3, d).select("members").distinct().count()
+    assert held == TRIANGLES["D"]
+    assert cliques.cliques_of_size(und, 4).count() == 1
+
+
+def test_community_summary(graph, spark):
+    v, und = graph
+    memb = spark.createDataFrame([(i, 0 if c in "ABCDEF" else 1) for c, i in IDS.items()], "id long, community long")
+    rows = {r["community"]: (r["size"], r["modularity"]) for r in structure.community_summary(und, memb).collect()}
+    assert rows[0][0] == 6 and rows[1][0] == 4
+    assert rows[0][1] == pytest.approx(0.254848, abs=1e-6)
