@@ -245,3 +245,24 @@ r AS (SELECT e.t, e.src AS p, e.dst AS bs, 1 AS h FROM e JOIN b ON b.t = e.t AND
 SELECT t AS purchase_date, p AS product_id, CAST(min(h) AS INTEGER) AS hops, count(DISTINCT bs) AS n_reached FROM r
 WHERE p <> bs AND NOT EXISTS (SELECT 1 FROM b WHERE b.t = r.t AND b.id = r.p) GROUP BY ALL
 """
+
+RANDOM_BASELINE_SQL = "WITH " + _NET_SQL + """,
+u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM e),
+bd AS (SELECT a AS s, b AS d FROM u UNION ALL SELECT b, a FROM u),
+k AS (SELECT s, count(*) AS k FROM bd GROUP BY s),
+tri AS (SELECT count(*) AS t FROM u x JOIN u y ON x.a = y.a AND x.b < y.b JOIN u z ON z.a = x.b AND z.b = y.b),
+c AS (SELECT (SELECT count(*) FROM v)::DOUBLE AS n, (SELECT count(*) FROM e)::DOUBLE AS m, (SELECT count(*) FROM u)::DOUBLE AS mu,
+        (SELECT count(*) FROM e e1 JOIN e e2 ON e1.src = e2.dst AND e1.dst = e2.src)::DOUBLE AS r,
+        (SELECT sum(k * (k - 1) / 2) FROM k)::DOUBLE AS triples, (SELECT t FROM tri)::DOUBLE AS t)
+SELECT 'reciprocity' AS metric, r / m AS observed, m / (n * (n - 1)) AS random_expected FROM c
+UNION ALL SELECT 'transitivity', CASE WHEN triples > 0 THEN 3 * t / triples END, 2 * mu / (n * (n - 1)) FROM c
+UNION ALL SELECT 'path_length', NULL::DOUBLE, ln(n) / ln(2 * mu / n) FROM c
+"""
+
+TOP_QUANTILE_SQL = "WITH " + _NET_SQL + """,
+d AS (SELECT v.id, (SELECT count(*) FROM e WHERE e.dst = v.id) AS i, (SELECT count(*) FROM e WHERE e.src = v.id) AS o FROM v),
+qi AS (SELECT quantile_cont(i, 0.99) AS q FROM d), qo AS (SELECT quantile_cont(o, 0.99) AS q FROM d),
+ri AS (SELECT CAST(row_number() OVER (ORDER BY i DESC, id) AS INTEGER) AS rank, id AS in_product, i AS in_degree FROM d, qi WHERE i > qi.q),
+ro AS (SELECT CAST(row_number() OVER (ORDER BY o DESC, id) AS INTEGER) AS rank, id AS out_product, o AS out_degree FROM d, qo WHERE o > qo.q)
+SELECT coalesce(ri.rank, ro.rank) AS rank, in_product, in_degree, out_product, out_degree FROM ri FULL JOIN ro ON ri.rank = ro.rank
+"""

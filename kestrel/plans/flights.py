@@ -476,3 +476,11 @@ f AS (
   UNION ALL SELECT 'laplace', med, b.b, n * ln(2 * b.b) + n FROM s, b)
 SELECT family, param1, param2, nll, CAST(row_number() OVER (ORDER BY nll, family) AS INTEGER) AS rank FROM f
 """
+
+SAMPLE_SQL = """
+SELECT year, month, day, carrier, flight, origin, loaded_at, dest, dep_delay, arr_delay
+FROM (SELECT DISTINCT * FROM flights)
+WHERE (('0x' || substr(md5(concat_ws(':', '42', coalesce(CAST(year AS VARCHAR), chr(0)), coalesce(CAST(month AS VARCHAR), chr(0)),
+        coalesce(CAST(day AS VARCHAR), chr(0)), coalesce(carrier, chr(0)), coalesce(CAST(flight AS VARCHAR), chr(0)),
+        coalesce(origin, chr(0)), coalesce(CAST(loaded_at AS VARCHAR), chr(0)))), 1, 13))::BIGINT + 0.5) / 4503599627370496.0 < 0.01
+"""
