@@ -171,3 +171,16 @@ SELECT trip_id, bike_id,
   lag(to_station_id) OVER w <> from_station_id AS moved
 FROM t WINDOW w AS (PARTITION BY bike_id ORDER BY start_time, trip_id)
 """
+
+WEIGHTED_TRANSITIVITY_SQL = "WITH " + _TRIPS_SQL + """,
+w AS (SELECT least(from_station_id, to_station_id) AS a, greatest(from_station_id, to_station_id) AS b, count(*) AS w
+      FROM t WHERE from_station_id <> to_station_id GROUP BY ALL),
+bd AS (SELECT a AS s, b AS d, w FROM w UNION ALL SELECT b, a, w FROM w),
+ks AS (SELECT s, count(*) AS k, sum(w) AS st FROM bd GROUP BY s),
+num AS (SELECT x.s, sum((x.w + y.w) / 2.0) AS num FROM bd x JOIN bd y ON x.s = y.s AND x.d <> y.d
+        JOIN w z ON z.a = least(x.d, y.d) AND z.b = greatest(x.d, y.d) GROUP BY x.s),
+v AS (SELECT from_station_id AS id FROM t UNION SELECT to_station_id FROM t)
+SELECT v.id AS station_id, coalesce(ks.k, 0) AS degree, CAST(coalesce(ks.st, 0) AS BIGINT) AS strength,
+  CASE WHEN ks.k >= 2 THEN coalesce(num.num, 0) / (ks.st * (ks.k - 1)) END AS weighted_transitivity
+FROM v LEFT JOIN ks ON ks.s = v.id LEFT JOIN num ON num.s = v.id
+"""
