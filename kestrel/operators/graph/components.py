@@ -9,38 +9,36 @@ from kestrel.operators.graph.build import both_directions
 from kestrel.operators.iterate import cut_lineage
 
 
-def connected_components(und: DataFrame, vertices: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(und: DataFrame, vertices: DataFrame) -> DataFrame:
     """(id, component) with component = smallest id in the vertex's component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014): every vertex links
     to the smallest label in its neighbourhood, which converges in O(log^2 n) rounds and
-    never needs a neighbourhood list in memory.
+    never needs a neighbourhood list in memory.  Rounds end when the links stop changing.
     """
-    e = cut_lineage(und.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    for _ in range(max_rounds):
+    e = cut_lineage(und.select(F.col("a").alias("u"), F.col("b").alias("v")).where(F.col("u") != F.col("v")))
+    state = None
+    while state != (state := _link_state(e)):
         # Large star: each u links its larger neighbours to min(N(u) + u).
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = both.join(mins, on="u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where(F.col("u") != F.col("v")).distinct()
-        # Small star: each u links itself and its smaller neighbours to min(smaller N(u) + u).
-        oriented = large.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        smin = oriented.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        small = oriented.join(smin, on="u").select(F.col("v").alias("x"), "m", "u")
-        small = small.select(F.col("x").alias("u"), F.col("m").alias("v")).unionByName(
-            smin.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
-        small = cut_lineage(small)
-        changed = small.join(e, on=["u", "v"], how="left_anti").limit(1).count() > 0 or \
-            e.join(small, on=["u", "v"], how="left_anti").limit(1).count() > 0
-        e = small
-        if not changed:
-            break
+        # Small star: each u links itself and its smaller neighbours to min(smaller N(u)).
+        smin = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(smin, on="u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = small.unionByName(smin.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
+        e = cut_lineage(links)
     # At the fixed point every non-root vertex points to its root, the component minimum.
     label = e.groupBy("u").agg(F.min("v").alias("component"))
     return vertices.select("id").join(label.withColumnRenamed("u", "id"), on="id", how="left").select(
         "id", F.coalesce("component", "id").alias("component"))
 
 
+def _link_state(links: DataFrame) -> tuple:
+    """A fingerprint of a set of links: their number and the combined hash of all of them."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
 def greedy_modularity(und: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(id, community): agglomerate communities while a merge of two joined ones raises modularity.
 
