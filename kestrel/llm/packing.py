@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.batches import slices, texts_of
+from kestrel.llm.batches import SLICE_BYTES, slices, texts_of
 from kestrel.llm.tokens import encoder, with_end
 from kestrel.session import scratch_path
 
@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096)
 
     def cut(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=2 * SLICE_BYTES):
                 ids, bounds = with_end(*encoder(tokenizer).encode(texts_of(part["text"])), end_id)
                 n = np.diff(bounds)
                 pieces = -(-n // length)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm import shared_files
-from kestrel.llm.batches import slices, texts_of
+from kestrel.llm.batches import SLICE_BYTES, slices, texts_of
 from kestrel.llm.tokens import encoder, with_end
 from kestrel.session import scratch_path
 
@@ -164,7 +164,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
         out = None
         n = 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=2 * SLICE_BYTES):
                 if out is None:
                     uri = shared_files.new_file(folder, ".ids")
                     out = TokenFileWriter(uri)

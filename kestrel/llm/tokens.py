@@ -20,7 +20,7 @@ class TextEncoder:
     ``memo_words`` bounds the kept words; it never changes an id.
     """
 
-    def __init__(self, path: str, memo_words: int = 500_000):
+    def __init__(self, path: str, memo_words: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -78,13 +78,16 @@ class TextEncoder:
         if len(self.memo) > self.memo_words:
             self.memo = {"": b""}
         memo = self.memo
-        fresh = [w for w in words if w not in memo]
-        marked = [w for w in fresh if MARKED_WORD.fullmatch(w)]
-        plain = set(fresh).difference(marked).union(w[:-1] for w in marked).union(",.").difference(memo)
-        self._learn(list(plain))
-        for w in marked:
-            memo[w] = memo[w[:-1]] + memo[w[-1]]
-        return [memo[w] for w in words]
+        out = list(map(memo.get, words))
+        if missing := [k for k, piece in enumerate(out) if piece is None]:
+            fresh = [words[k] for k in missing]
+            marked = [w for w in fresh if w[-1] in ",." and MARKED_WORD.fullmatch(w)]
+            self._learn(list(set(fresh).difference(marked).union(w[:-1] for w in marked).union(",.").difference(memo)))
+            for w in marked:
+                memo[w] = memo[w[:-1]] + memo[w[-1]]
+            for k, w in zip(missing, fresh):
+                out[k] = memo[w]
+        return out
 
     def _learn(self, words: list[str]) -> None:
         if not words:
