@@ -73,20 +73,25 @@ def _dictionary(texts: list[str]) -> bytes:
     return b"\n".join(pieces)[:DICTIONARY_BYTES]
 
 
-def fit(labelled: DataFrame, label: str = "label", sample: int = 3000) -> QualityModel:
-    """Build both dictionaries and the calibration from labelled texts (columns text and ``label``, 1 good or 0 bad).
-
-    At most ``sample`` texts of each label are used, those with the smallest text hashes, a third of them
-    for the dictionaries.  Weights restore the share of good texts among all labelled
-    ones.  Null or empty texts and null labels are left out; without both labels every text gets the share of good ones.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 3000) -> QualityModel:
+    """Build both dictionaries and the calibration from labelled documents (``label`` is 1 for good, 0 for bad).
+
+    At most ``sample`` documents of each label are used, those with the smallest id hashes, a
+    third of them for the dictionaries.  They are chosen among the labels, so the texts of other
+    documents are never moved.  Weights restore the share of good texts among all labels.  Null
+    or empty texts and null labels are left out; without both labels every text gets the share
+    of good ones.
     """
-    rows = labelled.select(F.col("text").cast("string").alias("text"), F.col(label).cast("int").alias("label")).where("label IN (0, 1) AND text <> ''")
+    rows = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return QualityModel(b"", b"", (0.0, 0.0, 0.0, 0.0, 30.0 if counts.get(1) else -30.0 if counts.get(0) else 0.0))
-    texts = {}
-    for value in (0, 1):
-        texts[value] = [r["text"] for r in rows.where(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(sample).collect()]
+    few = [rows.where(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for v in (0, 1)]
+    chosen = F.broadcast(few[0].unionByName(few[1]))  # at most twice the sample
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text <> ''").join(chosen, on="doc_id")
+    texts: dict[int, list[str]] = {0: [], 1: []}
+    for r in sorted(found.limit(2 * sample).collect()):
+        texts[r["label"]].append(r["text"])
+    if not texts[0] or not texts[1]:
+        return QualityModel(b"", b"", (0.0, 0.0, 0.0, 0.0, 30.0 if texts[1] else -30.0 if texts[0] else 0.0))
     bad, good = ([t for k, t in enumerate(texts[v]) if k % 3 == 0 or len(texts[v]) < 3] for v in (0, 1))
     scorer = Scorer(QualityModel(_dictionary(good), _dictionary(bad), ()))
     rest = [(*scorer.measures(t), v) for v in (0, 1) for k, t in enumerate(texts[v]) if k % 3 or len(texts[v]) < 3]

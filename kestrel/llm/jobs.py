@@ -80,8 +80,8 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> compression_quality.QualityModel:
     """The quality model learned from labelled documents; a fifth of them is left for checks."""
-    labels = files.read_table(spark, data_dir, "labels").where(~in_fold(5, 0) & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
-    return compression_quality.fit(files.read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, on="doc_id"))
+    labels = files.read_table(spark, data_dir, "labels").where(~in_fold(5, 0))
+    return compression_quality.fit(files.read_table(spark, data_dir, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

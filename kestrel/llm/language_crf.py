@@ -133,10 +133,14 @@ def fit(labelled: DataFrame, label: str = "lang", sample: int = 600, words: int
     languages meet within a sequence and the model sees changes of language.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col(label).cast("string").alias("label")).where("label IS NOT NULL AND text <> ''")
-    languages = sorted(r["label"] for r in rows.select("label").distinct().collect())
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    languages = sorted(counts)
     texts = []
     for k, language in enumerate(languages):
-        taken = rows.where(F.col("label") == language).select("text").orderBy(F.xxhash64("text"), "text").limit(sample).collect()
+        # Hashes below a bound that twice the sample is expected to meet; only those texts are sorted.
+        bound = min(1.0, (2 * sample + 50) / counts[language]) * (1 << 30)
+        likely = rows.where((F.col("label") == language) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(bound)))
+        taken = likely.select("text").orderBy(F.pmod(F.xxhash64("text"), F.lit(1 << 30)), "text").limit(sample).collect()
         texts += [(zlib.crc32(r["text"].encode("utf-8", "surrogatepass")), k, r["text"]) for r in taken]
     run, truth = [], []
     for order, k, text in sorted(texts):

@@ -24,7 +24,7 @@ SEED_WORDS = 5
 WINDOW_SEEDS = 12
 LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.8
-GAP_COST = 0.2
+GAP_COST = 0.05
 # Words between two seeds of one chain at most; more would not leave a passage similar enough.
 LONGEST_GAP = 40
 # Words added to both ends of a chain before its ends are aligned.
@@ -75,9 +75,10 @@ def _scan(docs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
 def matches(seeds: DataFrame) -> DataFrame:
     """Each seed's later occurrences with its place in the first document that has it."""
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    shared = first.where("last > first.doc_id").select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
-    return seeds.join(shared, on="seed").where("doc_id > source_id").select("doc_id", "source_id", "place", "source_place")
+    spread = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("last > source_id").drop("last")
+    shared = seeds.join(spread, on="seed")
+    first = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("source_place"))
+    return shared.where("doc_id > source_id").join(first, on="seed").select("doc_id", "source_id", "place", "source_place")
 
 
 def chains(place: np.ndarray, source: np.ndarray) -> list[np.ndarray]:
@@ -167,10 +168,9 @@ def align(words: np.ndarray, source: np.ndarray, places: np.ndarray, source_plac
     gain = np.ones(len(x))
     gain[1:] -= 4 * (np.maximum(np.diff(x), np.diff(y)) - 1)
     total = np.concatenate([[0], np.cumsum(gain)])
-    low = np.minimum.accumulate(np.append(total[0], total[1:-1] - (gain[1:] - 1)))  # a start pays for no gap before it
-    last = int((total[1:] - low).argmax())
-    starts = np.append(total[0], total[1:-1] - (gain[1:] - 1))[: last + 1]
-    first = int(starts.argmin())
+    base = np.append(total[0], total[1:-1] + gain[1:] - 1)  # a stretch pays for no gap before its start
+    last = int((total[1:] - np.minimum.accumulate(base)).argmax())
+    first = int(base[: last + 1].argmin())
     x, y = x[first : last + 1], y[first : last + 1]
     size = max(x[-1] - x[0], y[-1] - y[0]) + 1
     return int(x[0]), int(x[-1]) + 1, int(y[0]), int(y[-1]) + 1, len(x) / size
@@ -264,6 +264,6 @@ def without_passages(docs: DataFrame, passages: DataFrame, text: str = "text", s
             at = max(at, words[end][0] if end < len(words) else len(value))
         return "".join([*out, value[at:]])
 
-    marked = docs.join(spans, on="doc_id", how="left")
-    changed = marked.where("_spans IS NOT NULL").withColumn(text, rest(text, "_spans")).withColumn(size, F.length(text).cast(docs.schema[size].dataType))
-    return marked.where("_spans IS NULL").select(*docs.columns).unionByName(changed.select(*docs.columns))
+    marked = docs.join(spans, on="doc_id", how="left").withColumn(text, rest(text, "_spans"))
+    length = F.when(F.col("_spans").isNull(), F.col(size)).otherwise(F.length(text)).cast(docs.schema[size].dataType)
+    return marked.withColumn(size, length).select(*docs.columns)
