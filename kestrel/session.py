@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession):
+    """Within the block, a finished query's shuffle files go at once instead of with its DataFrame.
+
+    For jobs of several large steps that write what they need later.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for a job's written tables."""
     import uuid
