@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import compression_quality, decontaminate, language_crf, packing, passages, sections, simhash_links, token_files, warc, winnowing
-from kestrel.session import scratch_path
+from kestrel.session import scratch_path, short_lived_shuffles
 from kestrel.sources import files
 
 # A text is kept or called good from this chance on.
@@ -106,7 +106,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have."""
     path = scratch_path(spark, "passages")
-    passages.repeated_passages(docs).write.parquet(path)
+    with short_lived_shuffles(spark):
+        passages.repeated_passages(docs).write.parquet(path)
     return passages.without_passages(docs, spark.read.parquet(path))
 
 

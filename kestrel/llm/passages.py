@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.batches import gram_codes, slices, texts_of, within_text, word_codes
-from kestrel.session import scratch_path
+from kestrel.session import scratch_path, short_lived_shuffles
 
 SEED_WORDS = 5
 WINDOW_SEEDS = 12
@@ -232,8 +232,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     codes, seeds = _scan(docs, scratch_path(docs.sparkSession, "passage-seeds"))
     schema = "doc_id long, source_id long, first long, last long, source_first long, source_last long, places array<int>, source_places array<int>"
     chained = matches(seeds).repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id", "place", "source_place").mapInArrow(_chained, schema)
+    # Written, so the seeds' shuffle files are gone before word codes are moved.
+    path = scratch_path(docs.sparkSession, "passage-chains")
+    with short_lived_shuffles(docs.sparkSession):
+        chained.write.parquet(path)
     # Too few words even with both margins cannot make a passage.
-    chained = chained.where(F.col("last") - F.col("first") + SEED_WORDS + 2 * MARGIN >= LEAST_WORDS)
+    chained = docs.sparkSession.read.parquet(path).where(F.col("last") - F.col("first") + SEED_WORDS + 2 * MARGIN >= LEAST_WORDS)
     low = chained.withColumn("low", F.greatest(F.col("first") - MARGIN, F.lit(0))).withColumn("source_low", F.greatest(F.col("source_first") - MARGIN, F.lit(0)))
 
     def cut(column: str, start: str, last: str):

@@ -20,7 +20,7 @@ class TextEncoder:
     ``memo_words`` bounds the kept words; it never changes an id.
     """
 
-    def __init__(self, path: str, memo_words: int = 1_500_000):
+    def __init__(self, path: str, memo_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
