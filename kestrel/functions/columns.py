@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written as text: an optional minus sign followed by digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # Mean Earth radius used for great-circle distances, in metres.
 EARTH_RADIUS_M = 6378137.0

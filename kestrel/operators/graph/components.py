@@ -39,7 +39,7 @@ def _link_state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
 
 
-def greedy_modularity(und: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
+def greedy_modularity(und: DataFrame, vertices: DataFrame) -> DataFrame:
     """(id, community): agglomerate communities while a merge of two joined ones raises modularity.
 
     Each round computes, for every pair of communities joined by an edge, the gain
@@ -56,7 +56,7 @@ def greedy_modularity(und: DataFrame, vertices: DataFrame, max_rounds: int = 200
     memb = cut_lineage(vertices.select("id").join(deg, on="id", how="left").fillna(0, subset=["k"]).select(
         "id", F.col("id").alias("community"), "k"))
     two_m = float(2 * m)
-    for _ in range(max_rounds):
+    while True:
         ca = memb.select(F.col("id").alias("a"), F.col("community").alias("ca"))
         cb = memb.select(F.col("id").alias("b"), F.col("community").alias("cb"))
         ce = und.join(ca, on="a").join(cb, on="b").where(F.col("ca") != F.col("cb")).select(
@@ -83,8 +83,7 @@ def greedy_modularity(und: DataFrame, vertices: DataFrame, max_rounds: int = 200
     return memb.select("id", "community")
 
 
-def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: float = 0.05, max_rounds: int = 50,
-                           patience: int = 3) -> DataFrame:
+def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: float = 0.05, patience: int = 3) -> DataFrame:
     """(id, community): divisive clustering by repeatedly cutting the most central edges.
 
     Each round computes exact edge betweenness of the remaining graph (both directions of
@@ -99,11 +98,9 @@ def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: flo
     from kestrel.operators.graph.structure import modularity
 
     current = cut_lineage(und.select("a", "b"))
-    best, best_q, stale = None, None, 0
-    for _ in range(max_rounds):
-        m = current.count()
-        if m == 0:
-            break
+    best = cut_lineage(connected_components(current, vertices).withColumnRenamed("component", "community"))
+    best_q, stale = modularity(und, best).first()["modularity"], 0
+    while m := current.count():
         eb = edge_betweenness(both_directions(current), vertices)
         per_edge = eb.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "betweenness").groupBy(
             "a", "b").agg(F.sum("betweenness").alias("eb"))
@@ -118,6 +115,4 @@ def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: flo
             stale += 1
             if stale >= patience:
                 break
-    if best is None:
-        return vertices.select("id", F.col("id").alias("community"))
     return best.select("id", "community")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import int_from_text
+from kestrel.session import scratch_path
 from kestrel.sources import read_table
 
 # Folders accepted by validation: n02100001 to n02100020.
@@ -64,13 +65,14 @@ def comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed rows of valid folders.
 
-    With ``out_dir``, valid rows are written as JSON to ``out_dir/parsed`` and rows of
-    invalid folders to ``out_dir/review`` for inspection.
+    They are written as JSON to ``out_dir/parsed``, and rows of invalid folders to
+    ``out_dir/review`` for inspection; by default ``out_dir`` is a new folder in the session's
+    shared one.
     """
     parsed = parse_fields(split_fields(load(spark, data_dir)))
-    if out_dir is not None:
-        parsed.where(valid_folder()).write.mode("overwrite").json(f"{out_dir}/parsed")
-        parsed.where(~valid_folder()).write.mode("overwrite").json(f"{out_dir}/review")
+    path = out_dir or scratch_path(spark, "annotations")
+    parsed.where(valid_folder()).write.mode("overwrite").json(f"{path}/parsed")
+    parsed.where(~F.coalesce(valid_folder(), F.lit(False))).write.mode("overwrite").json(f"{path}/review")
     return parsed.where(valid_folder())
 
 
@@ -83,7 +85,7 @@ def invalid_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dog_coverage(spark: SparkSession, data_dir: str, min_percent: float = 60.0) -> DataFrame:
     """Images whose boxes cover more than ``min_percent`` of the picture (overlaps count twice)."""
-    p = parse(spark, data_dir).where((F.col("width") > 0) & (F.col("height") > 0))
+    p = parse_fields(split_fields(load(spark, data_dir))).where(valid_folder() & (F.col("width") > 0) & (F.col("height") > 0))
     area = F.aggregate(
         "dogs", F.lit(0).cast("long"),
         lambda acc, b: acc + F.coalesce(

@@ -249,7 +249,7 @@ def assortativity_test(spark: SparkSession, data_dir: str, reps: int = 1000, see
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of network features per current customer (churn = 0); NULL features become 0."""
+    """One row of network features per current customer (churn = 0); NULL features become 0, an unknown ``future`` stays NULL."""
     v, und = call_graph(spark, data_dir)
     deg = structure.undirected_degree(und, v.select("id"))
     tri = structure.vertex_triangles(structure.triangles(und), v.select("id"))
@@ -268,7 +268,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("churn_neighbors").cast("long"), F.col("churn_share").cast("double"),
         F.col("churn2").cast("long"), F.col("churn2_share").cast("double"),
         F.col("pagerank").cast("double"), F.col("personalized_pagerank").cast("double"), F.col("future").cast("int"))
-    return out.fillna(0).fillna(0.0)
+    return out.fillna(0, subset=[c for c in out.columns if c != "future"])
 
 
 STRUCTURAL = ["degree", "triangles", "transitivity", "pagerank"]

@@ -105,36 +105,25 @@ def ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> D
     return spark.read.parquet(path)
 
 
-def merge_loads(spark: SparkSession, feed: DataFrame, table_path: str, batch_col: str = "load_batch") -> list:
-    """Merge load batches into a flight table kept as a log partitioned by batch.
+def merge_loads(spark: SparkSession, feed: DataFrame, table_path: str, batch_col: str = "load_batch") -> str:
+    """Add a delivery of the feed to a flight table kept as a log with one partition per delivery.
 
-    Each batch lands in its own partition, written with dynamic partition overwrite, so a
-    rerun of a batch replaces that batch and changes nothing; batches already in the table
-    are skipped, so a restarted merge resumes after the last merged batch.  Returns the
-    batch ids written by this call.
+    A delivery is named by its number of rows and a hash over all of them.  Merging it again
+    replaces its own partition and changes nothing; a later delivery of the same period is a
+    partition of its own, so no row is lost however the feed is cut.  Returns the name.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        # Partition values come from folder names: listing them reads no data files.
-        done = {r[0] for r in spark.read.parquet(table_path).select(batch_col).distinct().collect()}
-    except AnalysisException:
-        done = set()
-    # The list of batch ids is bounded by the number of load batches, not rows.
-    batches = [r[0] for r in feed.select(batch_col).distinct().collect()]
-    todo = sorted(b for b in batches if b not in done)
-    if todo:
-        (feed.where(F.col(batch_col).isin(todo)).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(batch_col).parquet(table_path))
-    return todo
+    rows = feed.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*feed.columns)), F.min("loaded_at")).first()
+    name = f"{rows[0]}-{(rows[1] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{rows[2]:%Y%m%d%H%M%S}" if rows[0] else "empty"
+    (feed.withColumn(batch_col, F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(batch_col).parquet(table_path))
+    return name
 
 
 def current_table(spark: SparkSession, table_path: str, batch_col: str = "load_batch") -> DataFrame:
-    """The upsert target's state: newest load per identity over all merged batches.
+    """The upsert target's state: newest load per identity over all merged deliveries.
 
-    Newest-wins by ``loaded_at`` is a max, so it does not depend on batch order, and a batch
-    merged twice adds only exact repeats, which collapse.
+    Newest-wins by ``loaded_at`` is a max, so the order of deliveries doesn't matter, and rows
+    delivered twice are exact repeats, which collapse.
     """
     schema = T.StructType(FEED_SCHEMA.fields + [T.StructField(batch_col, T.StringType())])
     log = spark.read.schema(schema).parquet(table_path).drop(batch_col)
@@ -142,18 +131,17 @@ def current_table(spark: SparkSession, table_path: str, batch_col: str = "load_b
 
 
 def latest_version(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the feed, batched by load month, into a keyed table and return the current rows."""
-    feed = raw_feed(spark, data_dir).withColumn("load_batch", F.date_format("loaded_at", "yyyy-MM"))
+    """Merge the feed into a keyed table and return the current rows."""
     path = table_path or scratch_path(spark, "flights_current")
-    merge_loads(spark, feed, path)
+    merge_loads(spark, raw_feed(spark, data_dir), path)
     return current_table(spark, path).select(*TYPED_COLUMNS)
 
 
 def cast_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status of every distinct row: 'bad' when a measure's text is not an integer or 'NA'.
 
-    When ``out_dir`` is given, clean and bad rows are written to separate folders
-    (``status=clean`` and ``status=bad``) for review.
+    Clean and bad rows are written to separate folders (``status=clean`` and ``status=bad``)
+    under ``out_dir``, by default a new folder in the session's shared one.
     """
     rows = distinct_rows(spark, data_dir)
     bad = F.filter(
@@ -163,9 +151,9 @@ def cast_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = rows.withColumn("bad_columns", bad).withColumn(
         "status", F.when(F.size("bad_columns") > 0, F.lit("bad")).otherwise(F.lit("clean"))
     )
-    if out_dir is not None:
-        out.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return out.select(*ROW_KEY, "status", "bad_columns")
+    path = out_dir or scratch_path(spark, "flights_quarantine")
+    out.write.mode("overwrite").partitionBy("status").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(*ROW_KEY, "status", "bad_columns")
 
 
 def status_counts(quarantined: DataFrame) -> DataFrame:

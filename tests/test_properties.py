@@ -151,20 +151,50 @@ def test_value_histogram_compresses(spark):
     assert h == {1: 2, 2: 1}
 
 
-def test_merge_loads_is_order_free_and_idempotent(spark, data_dir, tmp_path):
-    feed = flights.raw_feed(spark, data_dir).withColumn("load_batch", F.date_format("loaded_at", "yyyy-MM"))
-    batches = sorted(r[0] for r in feed.select("load_batch").distinct().collect())
-    late, early = batches[len(batches) // 2:], batches[: len(batches) // 2]
+def test_merge_loads_keeps_rows_of_any_delivery(spark, data_dir, tmp_path):
+    feed = flights.raw_feed(spark, data_dir)
     path = str(tmp_path / "table")
-    # Later batches first, then the earlier ones, then a rerun of everything.
-    flights.merge_loads(spark, feed.where(F.col("load_batch").isin(late)), path)
-    flights.merge_loads(spark, feed.where(F.col("load_batch").isin(early)), path)
-    assert flights.merge_loads(spark, feed, path) == []
+    # The last days of each month first, then the others, then everything once more, twice.
+    for part in (feed.where("day(loaded_at) > 15"), feed.where("day(loaded_at) <= 15"), feed, feed):
+        flights.merge_loads(spark, part, path)
     got = flights.current_table(spark, path).select(*flights.TYPED_COLUMNS)
     exp = flights.current_flights(spark, data_dir).select(*flights.TYPED_COLUMNS)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
 
 
+def test_required_folders_are_written(spark, data_dir, tmp_path):
+    from kestrel.plans import annotations
+
+    rows = flights.cast_quarantine(spark, data_dir, str(tmp_path / "q"))
+    assert spark.read.parquet(str(tmp_path / "q")).count() == rows.count()
+    kept = annotations.parse(spark, data_dir, str(tmp_path / "a"))
+    assert spark.read.json(str(tmp_path / "a/parsed")).count() == kept.count()
+    assert spark.read.json(str(tmp_path / "a/review")).count() > 0
+
+
+def test_integers_end_with_the_text(spark):
+    from kestrel.functions.columns import int_from_text
+
+    df = spark.createDataFrame([("640",), ("640\r",), ("640\n",), ("-1",), ("NA",)], "v string")
+    assert [r[0] for r in df.select(int_from_text("v")).collect()] == [640, None, None, -1, None]
+
+
+def test_unknown_futures_stay_unknown(spark):
+    table = calls.feature_table(spark, os.path.join(data_root(), "odd")).toPandas()
+    source = calls.subscribers(spark, os.path.join(data_root(), "odd")).where("churn = 0 AND future IS NULL").count()
+    assert table["future"].isna().sum() == source > 0
+    assert table.drop(columns="future").notna().all().all()
+
+
+def test_regression_drops_one_origin(spark, data_dir):
+    from kestrel.plans import flight_models
+
+    terms = {r["term"] for r in flight_models.duration_regression(spark, data_dir).collect()}
+    origins = flights.current_flights(spark, data_dir, ["air_time"]).where("air_time IS NOT NULL").select("origin").distinct().count()
+    named = [t for t in terms if t.startswith("origin=")]
+    assert len(named) == origins - 1 and "origin=__unknown" not in named
+
+
 def test_weighted_transitivity_against_brute_force(spark, data_dir):
     from kestrel.plans import trips
 
