@@ -27,8 +27,11 @@ LEAST_SIMILARITY = 0.8
 GAP_COST = 0.05
 # Words between two seeds of one chain at most; more would not leave a passage similar enough.
 LONGEST_GAP = 40
-# Words added to both ends of a chain before its ends are aligned.
+# Words beyond both ends of a chain that are aligned, and that are looked at for equal words before.
 MARGIN = 24
+REACH = LEAST_WORDS + MARGIN
+# Added to a seed's hash for each time it has come before in one stretch of repeats.
+REPEAT_STEP = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -47,7 +50,22 @@ def seeds_of(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
         part = views[at : at + (1 << 18)]
         chosen[np.arange(at, at + len(part)) + part.argmin(axis=1)] = True
     place = np.flatnonzero(chosen & inside)
-    return grams[place], place
+    return grams[place] + REPEAT_STEP * _repeats(grams[place], place, bounds), place
+
+
+def _repeats(grams: np.ndarray, place: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How often each seed has come before in its text without a break of ``LEAST_WORDS``.
+
+    The n-th seed of a word or line repeated over and over thus meets the n-th one elsewhere, so
+    such stretches rise in both texts like any other.
+    """
+    order = np.argsort(grams, kind="stable")
+    text = np.searchsorted(bounds, place, side="right")[order]
+    goes_on = np.concatenate([[False], (np.diff(grams[order]) == 0) & (np.diff(text) == 0) & (np.diff(place[order]) < LEAST_WORDS)])[: len(order)]
+    at = np.arange(len(order))
+    out = np.zeros(len(order), np.uint64)
+    out[order] = at - np.maximum.accumulate(np.where(goes_on, 0, at))
+    return out
 
 
 def _scan(docs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -144,25 +162,40 @@ def common_words(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(x[::-1], int), np.array(y[::-1], int)
 
 
+def equal_words(a: np.ndarray, b: np.ndarray) -> int:
+    """Number of equal words at the start of two word lists."""
+    n = min(len(a), len(b))
+    other = np.flatnonzero(a[:n] != b[:n])
+    return int(other[0]) if len(other) else n
+
+
 def align(words: np.ndarray, source: np.ndarray, places: np.ndarray, source_places: np.ndarray) -> tuple[int, int, int, int, float] | None:
     """Align two word lists along a chain of seeds: start and end in both, and the share of equal words.
 
-    The words between seeds, and up to ``MARGIN`` words beyond the outer ones, are aligned by
-    their longest common subsequence; the ends are then cut back to where most words agree.
+    The outer seeds first grow by the equal words next to them, since words there may have their
+    seeds in another document.  The words between seeds, and up to ``MARGIN`` words beyond the
+    outer ones, are aligned by their longest common subsequence; the ends are then cut back to
+    where most words agree.
     """
+    back = equal_words(words[: places[0]][::-1], source[: source_places[0]][::-1])
+    ahead = equal_words(words[places[-1] + SEED_WORDS :], source[source_places[-1] + SEED_WORDS :])
+    runs = [[p, s, SEED_WORDS] for p, s in zip(places.tolist(), source_places.tolist())]
+    runs[0] = [runs[0][0] - back, runs[0][1] - back, runs[0][2] + back]
+    runs[-1][2] += ahead
     x, y = [], []
-    at, source_at = max(0, places[0] - MARGIN), max(0, source_places[0] - MARGIN)
-    for p, s in [*zip(places.tolist(), source_places.tolist()), (None, None)]:
-        stop, source_stop = (min(len(words), at + MARGIN), min(len(source), source_at + MARGIN)) if p is None else (p, s)
-        if stop < at or source_stop < source_at:
-            continue  # this seed overlaps the one before it with another offset
-        i, j = common_words(words[at:stop], source[source_at:source_stop])
-        x.append(at + i)
-        y.append(source_at + j)
-        if p is not None:
-            x.append(np.arange(p, p + SEED_WORDS))
-            y.append(np.arange(s, s + SEED_WORDS))
-            at, source_at = p + SEED_WORDS, s + SEED_WORDS
+    at, source_at = max(0, runs[0][0] - MARGIN), max(0, runs[0][1] - MARGIN)
+    for p, s, size in runs:
+        known = max(0, at - p, source_at - s)  # a seed may overlap the one before it
+        if known >= size:
+            continue
+        p, s, size = p + known, s + known, size - known
+        i, j = common_words(words[at:p], source[source_at:s])
+        x += [at + i, np.arange(p, p + size)]
+        y += [source_at + j, np.arange(s, s + size)]
+        at, source_at = p + size, s + size
+    i, j = common_words(words[at : at + MARGIN], source[source_at : source_at + MARGIN])
+    x.append(at + i)
+    y.append(source_at + j)
     x, y = np.concatenate(x), np.concatenate(y)
     # The stretch with the largest surplus of equal words over four times the unequal ones.
     gain = np.ones(len(x))
@@ -228,6 +261,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     One row per passage and earlier document: doc_id, start, end, source_id, source_start,
     source_end (words from 0, end exclusive) and similarity.  Documents are ordered by doc_id; those without one, and
     rows that repeat an id with its text, match nothing of their own id.  Null texts have no passages.
+    A word or line repeated over and over is shared as far as the earlier document repeats it.
     """
     codes, seeds = _scan(docs, scratch_path(docs.sparkSession, "passage-seeds"))
     schema = "doc_id long, source_id long, first long, last long, source_first long, source_last long, places array<int>, source_places array<int>"
@@ -236,12 +270,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     path = scratch_path(docs.sparkSession, "passage-chains")
     with short_lived_shuffles(docs.sparkSession):
         chained.write.parquet(path)
-    # Too few words even with both margins cannot make a passage.
-    chained = docs.sparkSession.read.parquet(path).where(F.col("last") - F.col("first") + SEED_WORDS + 2 * MARGIN >= LEAST_WORDS)
-    low = chained.withColumn("low", F.greatest(F.col("first") - MARGIN, F.lit(0))).withColumn("source_low", F.greatest(F.col("source_first") - MARGIN, F.lit(0)))
+    low = docs.sparkSession.read.parquet(path).withColumn("low", F.greatest(F.col("first") - REACH, F.lit(0))).withColumn(
+        "source_low", F.greatest(F.col("source_first") - REACH, F.lit(0)))
 
     def cut(column: str, start: str, last: str):
-        return F.substring(column, (2 * F.col(start) + 1).cast("int"), (2 * (F.col(last) - F.col(start) + SEED_WORDS + MARGIN)).cast("int"))
+        return F.substring(column, (2 * F.col(start) + 1).cast("int"), (2 * (F.col(last) - F.col(start) + SEED_WORDS + REACH)).cast("int"))
 
     own = low.join(codes, on="doc_id").withColumn("codes", cut("codes", "low", "last"))
     source = codes.select(F.col("doc_id").alias("source_id"), F.col("codes").alias("source_codes"))

@@ -202,6 +202,18 @@ def test_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_repeated_words_and_of_mixed_origin(spark):
+    rng = random.Random(8)
+    words = sentence(rng, 90, 10**6).split()
+    around = lambda middle: " ".join([sentence(rng, 30, 10**6), *middle, sentence(rng, 30, 10**6)])
+    line = words[:7]
+    # The third text has 70 words of the second, 40 of which the first has too.
+    texts = [around(words[:40]), around(words[:90]), around(words[:70]), around(["so"] * 90), around(["so"] * 80), around(line * 12), around(line * 11)]
+    found = {(r.doc_id, r.source_id): r for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert set(found) == {(2, 1), (4, 3), (6, 5)}
+    assert all(found[k].start <= 30 + spare and found[k].end >= 30 + size - spare for k, size, spare in (((2, 1), 70, 0), ((4, 3), 80, 0), ((6, 5), 77, 7)))
+
+
 def test_chains_follow_the_order_of_both_texts():
     place = np.array([0, 6, 12, 20, 26])
     source = np.array([10, 16, 90, 30, 36])
