@@ -175,7 +175,7 @@ def align(words: np.ndarray, source: np.ndarray, places: np.ndarray, source_plac
     The outer seeds first grow by the equal words next to them, since words there may have their
     seeds in another document.  The words between seeds, and up to ``MARGIN`` words beyond the
     outer ones, are aligned by their longest common subsequence; the ends are then cut back to
-    where most words agree.
+    where most words agree.  None if too few words can be equal for a passage.
     """
     back = equal_words(words[: places[0]][::-1], source[: source_places[0]][::-1])
     ahead = equal_words(words[places[-1] + SEED_WORDS :], source[source_places[-1] + SEED_WORDS :])
@@ -184,6 +184,11 @@ def align(words: np.ndarray, source: np.ndarray, places: np.ndarray, source_plac
     runs[-1][2] += ahead
     x, y = [], []
     at, source_at = max(0, runs[0][0] - MARGIN), max(0, runs[0][1] - MARGIN)
+    end, source_end = runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]
+    outside = ((words[at : runs[0][0]], source[source_at : runs[0][1]]), (words[end : end + MARGIN], source[source_end : source_end + MARGIN]))
+    possible = end - runs[0][0] + sum(int((a[:, None] == b).any(axis=1).sum()) for a, b in outside)
+    if possible < LEAST_WORDS * LEAST_SIMILARITY:
+        return None
     for p, s, size in runs:
         known = max(0, at - p, source_at - s)  # a seed may overlap the one before it
         if known >= size:
@@ -248,7 +253,9 @@ def _aligned(batches):
         for r in batch.to_pylist():
             words, source = np.frombuffer(r["codes"], "<u2"), np.frombuffer(r["source_codes"], "<u2")
             x, y = (np.array(r[c]) + r[f] - r[low] for c, f, low in (("places", "first", "low"), ("source_places", "source_first", "source_low")))
-            start, end, source_start, source_end, similarity = align(words, source, x, y)
+            if (found := align(words, source, x, y)) is None:
+                continue
+            start, end, source_start, source_end, similarity = found
             if end - start >= LEAST_WORDS and similarity >= LEAST_SIMILARITY:
                 rows.append((r["doc_id"], start + r["low"], end + r["low"], r["source_id"], source_start + r["source_low"], source_end + r["source_low"], similarity))
         if rows:
