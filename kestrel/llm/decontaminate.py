@@ -1,8 +1,8 @@
 """Benchmark items that occur in training texts, whole, edited or paraphrased.
 
-Runs of five words shared with an item point to places in the texts.  Only the half of an
-item's runs that is rarest in the whole corpus counts, so stock phrases raise no suspicion.
-Around each place the text is aligned with the item by Smith-Waterman, which forgives changed,
+Every run of five words shared with an item points to a place in a text.  Most places of stock
+phrases drop out at once, as too few of the item's words are near them for the least score.
+Around the others the text is aligned with the item by Smith-Waterman, which forgives changed,
 missing and added words.  The items of one pass travel with the tasks; a larger benchmark takes
 more passes over the texts.
 """
@@ -28,25 +28,12 @@ class Items:
         self.codes, self.bounds = word_codes(texts_of(pa.array(texts, pa.string())))
         grams, inside = gram_codes(self.codes, SEED_WORDS), within_text(self.bounds, SEED_WORDS)
         place = np.flatnonzero(inside)
-        self._set(grams[place], place)
-
-    def _set(self, grams: np.ndarray, place: np.ndarray) -> None:
-        order = np.argsort(grams, kind="stable")
+        order = np.argsort(grams[place], kind="stable")
         self.place = place[order]
         self.item = np.searchsorted(self.bounds, self.place, side="right") - 1
-        self.grams, self.first = np.unique(grams[order], return_index=True)
+        self.grams, self.first = np.unique(grams[self.place], return_index=True)
         self.uses = np.diff(np.append(self.first, len(order)))
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep the rarer half of each item's seeds by the number of texts that have them."""
-        every = np.repeat(self.grams, self.uses)
-        often = np.array([counts.get(int(g), 0) for g in self.grams.view(np.int64)], np.int64).repeat(self.uses)
-        order = np.lexsort((every, often, self.item))
-        size = np.bincount(self.item, minlength=len(self.ids))
-        rank = np.arange(len(order)) - (np.cumsum(size) - size)[self.item[order]]
-        kept = np.sort(order[rank < (size[self.item[order]] + 1) // 2])
-        self._set(every[kept], self.place[kept])
-
     def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Word codes and bounds of the texts, places of known seeds in them and the seeds' numbers."""
         codes, bounds = word_codes(texts)
@@ -93,6 +80,8 @@ def _leaks(part: pa.RecordBatch, items: Items, least: float) -> list[tuple]:
         room = size[i] // 4 + 4
         low, high = max(bounds[t], start[a] - room), min(bounds[t + 1], start[b - 1] + size[i] + room)
         words, own = codes[low:high], items.codes[items.bounds[i] : items.bounds[i + 1]]
+        if np.isin(own, words).sum() < least * size[i]:  # even with all of them in order
+            continue
         score, end = align(own, words)
         if score >= least * MATCH * size[i]:
             length = align(own[::-1], words[:end][::-1])[1]
@@ -105,8 +94,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, block_
 
     ``start`` and ``end`` count words; ``score`` is the alignment's share of the item's full
     score, ``least`` or more.  Items of fewer than five words have no seed and are never found;
-    null texts match nothing.  Items are taken in blocks of about ``block_bytes``, each with two
-    passes over the texts: one to count how many have each seed, one to align.
+    null texts match nothing.  Items are taken in blocks of about ``block_bytes``, each with a
+    pass over the texts.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
@@ -122,19 +111,6 @@ def _block(docs: DataFrame, some: DataFrame, least: float) -> DataFrame:
     rows = some.collect()
     items = Items([r["item_id"] for r in rows], [r["text"] for r in rows])
 
-    def counted(batches):
-        totals = np.zeros(len(items.grams), np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                _, bounds, place, seed = items.hits(texts_of(part["text"]))
-                text = np.searchsorted(bounds, place, side="right") - 1
-                totals += np.bincount(np.unique(text * len(totals) + seed) % max(1, len(totals)), minlength=len(totals))
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_pydict({"gram": items.grams[used].view(np.int64), "n": totals[used]})
-
-    counts = docs.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    items.keep_rare({r["gram"]: r["n"] for r in counts.collect()})
-
     def aligned(batches):
         for batch in batches:
             for part in slices(batch):

@@ -237,6 +237,17 @@ def test_leaks_of_edited_items(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("exact_copy", [False, True])
+def test_leaks_with_every_eighth_word_changed(spark, exact_copy):
+    rng = random.Random(11)
+    item = sentence(rng, 40, 10**6)
+    edited = " ".join("changed" if k % 8 == 7 else w for k, w in enumerate(item.split()))
+    texts = [f"{sentence(rng, 20)} {edited} {sentence(rng, 20)}", sentence(rng, 50), *[item] * exact_copy]
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontaminate.find_leaks(table(spark, texts), benchmark).collect()}
+    assert set(found) == ({0, 2} if exact_copy else {0}) and found[0] > 0.8
+
+
 def test_forward_backward_equals_enumeration():
     from itertools import product
 
