@@ -169,13 +169,13 @@ def equal_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(other[0]) if len(other) else n
 
 
-def align(words: np.ndarray, source: np.ndarray, places: np.ndarray, source_places: np.ndarray) -> tuple[int, int, int, int, float] | None:
-    """Align two word lists along a chain of seeds: start and end in both, and the share of equal words.
+def align(words: np.ndarray, source: np.ndarray, places: np.ndarray, source_places: np.ndarray) -> list[tuple[int, int, int, int, float]]:
+    """The passages along a chain of seeds of two word lists: start and end in both, and the share of equal words.
 
     The outer seeds first grow by the equal words next to them, since words there may have their
     seeds in another document.  The words between seeds, and up to ``MARGIN`` words beyond the
-    outer ones, are aligned by their longest common subsequence; the ends are then cut back to
-    where most words agree.  None if too few words can be equal for a passage.
+    outer ones, are aligned by their longest common subsequence; stretches where most words agree
+    are then cut out of it, and those long and similar enough are passages.
     """
     back = equal_words(words[: places[0]][::-1], source[: source_places[0]][::-1])
     ahead = equal_words(words[places[-1] + SEED_WORDS :], source[source_places[-1] + SEED_WORDS :])
@@ -188,7 +188,7 @@ def align(words: np.ndarray, source: np.ndarray, places: np.ndarray, source_plac
     outside = ((words[at : runs[0][0]], source[source_at : runs[0][1]]), (words[end : end + MARGIN], source[source_end : source_end + MARGIN]))
     possible = end - runs[0][0] + sum(int((a[:, None] == b).any(axis=1).sum()) for a, b in outside)
     if possible < LEAST_WORDS * LEAST_SIMILARITY:
-        return None
+        return []
     for p, s, size in runs:
         known = max(0, at - p, source_at - s)  # a seed may overlap the one before it
         if known >= size:
@@ -202,16 +202,29 @@ def align(words: np.ndarray, source: np.ndarray, places: np.ndarray, source_plac
     x.append(at + i)
     y.append(source_at + j)
     x, y = np.concatenate(x), np.concatenate(y)
-    # The stretch with the largest surplus of equal words over four times the unequal ones.
+    out, rest = [], [(0, len(x))]
+    while rest:
+        low, high = rest.pop()
+        if high - low < LEAST_WORDS * LEAST_SIMILARITY:
+            continue
+        first, last = best_stretch(x[low:high], y[low:high])
+        first, last = low + first, low + last
+        rest += [(low, first), (last + 1, high)]
+        size = max(x[last] - x[first], y[last] - y[first]) + 1
+        similarity = (last + 1 - first) / size
+        if x[last] + 1 - x[first] >= LEAST_WORDS and similarity >= LEAST_SIMILARITY:
+            out.append((int(x[first]), int(x[last]) + 1, int(y[first]), int(y[last]) + 1, float(similarity)))
+    return sorted(out)
+
+
+def best_stretch(x: np.ndarray, y: np.ndarray) -> tuple[int, int]:
+    """First and last of the equal words with the largest surplus over four times the unequal ones between them."""
     gain = np.ones(len(x))
     gain[1:] -= 4 * (np.maximum(np.diff(x), np.diff(y)) - 1)
     total = np.concatenate([[0], np.cumsum(gain)])
     base = np.append(total[0], total[1:-1] + gain[1:] - 1)  # a stretch pays for no gap before its start
     last = int((total[1:] - np.minimum.accumulate(base)).argmax())
-    first = int(base[: last + 1].argmin())
-    x, y = x[first : last + 1], y[first : last + 1]
-    size = max(x[-1] - x[0], y[-1] - y[0]) + 1
-    return int(x[0]), int(x[-1]) + 1, int(y[0]), int(y[-1]) + 1, len(x) / size
+    return int(base[: last + 1].argmin()), last
 
 
 def _chained(batches):
@@ -253,10 +266,7 @@ def _aligned(batches):
         for r in batch.to_pylist():
             words, source = np.frombuffer(r["codes"], "<u2"), np.frombuffer(r["source_codes"], "<u2")
             x, y = (np.array(r[c]) + r[f] - r[low] for c, f, low in (("places", "first", "low"), ("source_places", "source_first", "source_low")))
-            if (found := align(words, source, x, y)) is None:
-                continue
-            start, end, source_start, source_end, similarity = found
-            if end - start >= LEAST_WORDS and similarity >= LEAST_SIMILARITY:
+            for start, end, source_start, source_end, similarity in align(words, source, x, y):
                 rows.append((r["doc_id"], start + r["low"], end + r["low"], r["source_id"], source_start + r["source_low"], source_end + r["source_low"], similarity))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)

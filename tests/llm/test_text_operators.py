@@ -214,6 +214,14 @@ def test_passages_of_repeated_words_and_of_mixed_origin(spark):
     assert all(found[k].start <= 30 + spare and found[k].end >= 30 + size - spare for k, size, spare in (((2, 1), 70, 0), ((4, 3), 80, 0), ((6, 5), 77, 7)))
 
 
+def test_passages_on_both_sides_of_an_edit(spark):
+    rng = random.Random(12)
+    left, right = sentence(rng, 60, 10**6), sentence(rng, 60, 10**6)
+    texts = [f"{left} {sentence(rng, 20, 10**6)} {right}" for _ in range(2)]
+    found = passages.repeated_passages(table(spark, texts)).orderBy("start").collect()
+    assert [(r.doc_id, r.start, r.end, r.source_start, r.source_end) for r in found] == [(1, 0, 60, 0, 60), (1, 80, 140, 80, 140)]
+
+
 def test_chains_follow_the_order_of_both_texts():
     place = np.array([0, 6, 12, 20, 26])
     source = np.array([10, 16, 90, 30, 36])
