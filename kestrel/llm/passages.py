@@ -2,10 +2,12 @@
 
 Seeds are runs of five words.  Of every twelve neighbouring runs a text keeps the one with the
 smallest hash, so 16 shared words in a row always share a seed.  Every seed belongs to the first
-document that has it, and later ones are matched with that document alone: a passage in n
-documents gives n - 1 matches, not a match for each pair.  Matches of two documents are chained
-in order with a cost for gaps, and a chain becomes a passage if aligning the words between its
-seeds leaves enough of them equal.
+document that has it, and later ones are matched with that document: a passage in n documents
+gives n - 1 matches, not a match for each pair.  Where neighbouring seeds lead to different
+documents, each may hold only a part of a passage; there, runs of two, four and six seeds are
+matched as well, each with the first document that has the whole run.  Matches of two documents
+are chained in order with a cost for gaps, and a chain becomes a passage if aligning the words
+between its seeds leaves enough of them equal.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.batches import gram_codes, slices, texts_of, within_text, word_codes
@@ -91,12 +93,51 @@ def _scan(docs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     return table.select("doc_id", "codes"), seeds
 
 
-def matches(seeds: DataFrame) -> DataFrame:
-    """Each seed's later occurrences with its place in the first document that has it."""
+def with_first(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents have, each with its place in the first of them."""
     spread = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("last > source_id").drop("last")
     shared = seeds.join(spread, on="seed")
     first = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("source_place"))
-    return shared.where("doc_id > source_id").join(first, on="seed").select("doc_id", "source_id", "place", "source_place")
+    return shared.join(first, on="seed")
+
+
+def seed_runs(shared: DataFrame) -> DataFrame:
+    """Runs of two, four and six seeds around each break, as seeds at the place of the last one before it.
+
+    A break is where two neighbouring seeds don't follow each other in one first document.  That
+    depends on the seeds alone, so every document with the same words has the same runs.
+    """
+    near = Window.partitionBy("doc_id").orderBy("place", "seed")
+    seed = {k: F.lead("seed", k).over(near) for k in range(-2, 4)}
+    step = F.lead("source_place").over(near) - F.col("source_place")
+    follows = (F.lead("source_id").over(near) == F.col("source_id")) & step.between(1, LONGEST_GAP)
+    close = F.lead("place").over(near) - F.col("place") <= LONGEST_GAP
+    runs = [F.when(seed[1 - half].isNotNull() & seed[half].isNotNull(), F.xxhash64(*[seed[k] for k in range(1 - half, half + 1)])) for half in (1, 2, 3)]
+    marked = shared.select("doc_id", "place", (close & ~follows).alias("breaks"), F.array(*runs).alias("runs"))
+    return marked.where("breaks").select("doc_id", "place", F.explode("runs").alias("seed")).where("seed IS NOT NULL")
+
+
+def matches(seeds: DataFrame) -> DataFrame:
+    """Later occurrences of seeds and runs of seeds, with their place in the first document that has them."""
+    path = scratch_path(seeds.sparkSession, "passage-shared")
+    with short_lived_shuffles(seeds.sparkSession):
+        with_first(seeds).write.parquet(path)
+    shared = seeds.sparkSession.read.parquet(path)
+    both = shared.select("doc_id", "source_id", "place", "source_place").unionByName(
+        with_first(seed_runs(shared)).select("doc_id", "source_id", "place", "source_place"))
+    return both.where("doc_id > source_id")
+
+
+def merged(found: DataFrame) -> DataFrame:
+    """Join overlapping passages of two documents that keep to the same distance between both texts."""
+    pair = Window.partitionBy("doc_id", "source_id").orderBy("start", "end", "source_start")
+    shift = F.col("start") - F.col("source_start")
+    goes_on = (F.col("start") < F.max("end").over(pair.rowsBetween(Window.unboundedPreceding, -1))) & (F.abs(shift - F.lag(shift).over(pair)) <= MARGIN)
+    size = F.col("end") - F.col("start")
+    groups = found.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_group", F.sum("_new").over(pair)).groupBy("doc_id", "source_id", "_group").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end"),
+        (F.sum(F.col("similarity") * size) / F.sum(size)).alias("similarity"))
+    return groups.select("doc_id", "start", "end", "source_id", "source_start", "source_end", "similarity")
 
 
 def chains(place: np.ndarray, source: np.ndarray) -> list[np.ndarray]:
@@ -235,6 +276,7 @@ def _chained(batches):
     def passages(table: np.ndarray):
         if not len(table):
             return
+        table = table[np.append(True, (np.diff(table, axis=0) != 0).any(axis=1))]  # a seed and its runs can give one match
         cuts = np.flatnonzero((np.diff(table[:, :2], axis=0) != 0).any(axis=1)) + 1
         rows = []
         for part in np.split(table, cuts):
@@ -296,7 +338,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     own = low.join(codes, on="doc_id").withColumn("codes", cut("codes", "low", "last"))
     source = codes.select(F.col("doc_id").alias("source_id"), F.col("codes").alias("source_codes"))
     both = own.join(source, on="source_id").withColumn("source_codes", cut("source_codes", "source_low", "source_last"))
-    return both.mapInArrow(_aligned, "doc_id long, start long, end long, source_id long, source_start long, source_end long, similarity double")
+    return merged(both.mapInArrow(_aligned, "doc_id long, start long, end long, source_id long, source_start long, source_end long, similarity double"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, text: str = "text", size: str = "n_chars") -> DataFrame:

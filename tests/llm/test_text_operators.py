@@ -222,6 +222,18 @@ def test_passages_on_both_sides_of_an_edit(spark):
     assert [(r.doc_id, r.start, r.end, r.source_start, r.source_end) for r in found] == [(1, 0, 60, 0, 60), (1, 80, 140, 80, 140)]
 
 
+def test_passages_whose_parts_are_in_earlier_documents(spark):
+    rng = random.Random(13)
+    around = lambda middle: " ".join([sentence(rng, 30, 10**6), *middle, sentence(rng, 30, 10**6)])
+    texts, expected = [], set()
+    for _ in range(20):
+        words = sentence(rng, 90, 10**6).split()
+        texts += [around(words[:45]), around(words[45:]), around(words), around(words)]
+        expected.add((len(texts) - 1, len(texts) - 2, 30, 120))
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.source_id, r.start, r.end) for r in found} == expected and len(found) == 20
+
+
 def test_chains_follow_the_order_of_both_texts():
     place = np.array([0, 6, 12, 20, 26])
     source = np.array([10, 16, 90, 30, 36])
