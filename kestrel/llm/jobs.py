@@ -69,8 +69,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place all documents' tokens in training sequences of 4,096."""
-    return packing.pack_documents(files.read_table(spark, data_dir, "documents"), word_tokenizer(), end_id=2)
+    """Place all documents' tokens in training sequences of 4,096 and list the pieces with a checksum of their ids."""
+    packed = packing.pack_documents(files.read_table(spark, data_dir, "documents"), word_tokenizer(), end_id=2)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,11 +107,11 @@ def pack_pieces(pieces: DataFrame, length: int = 4096) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> DataFrame:
-    """Tokenize, cut and pack all documents; one row per piece, with a checksum in place of its ids.
+    """Tokenize, cut and pack all documents; one row per piece, with its ids and its place.
 
-    Columns: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
+    Columns: doc_id, start, length, doc_tokens, ids, sequence_id, offset.  The ids of a
+    sequence's pieces, joined in the order of ``offset``, are the sequence.
     """
     path = scratch_path(docs.sparkSession, "pieces")
-    cut_pieces(docs, tokenizer, end_id, length).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens").write.parquet(path)
-    return pack_pieces(docs.sparkSession.read.parquet(path), length)
+    cut_pieces(docs, tokenizer, end_id, length).withColumn("ids_crc32", F.crc32("ids")).write.option("compression", "zstd").parquet(path)
+    return pack_pieces(docs.sparkSession.read.parquet(path), length).drop("ids_crc32")

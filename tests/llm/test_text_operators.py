@@ -4,7 +4,6 @@ import base64
 import hashlib
 import os
 import random
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +95,7 @@ def test_packing_places_every_token_once(spark, odd):
     for doc_id, ids in enumerate(reference_ids(texts, 2)):
         at = 0
         for r in sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start):
-            assert r.start == at and r.ids_crc32 == zlib.crc32(ids[at : at + r.length].tobytes()) and r.doc_tokens == len(ids)
+            assert r.start == at and bytes(r.ids) == ids[at : at + r.length].tobytes() and r.doc_tokens == len(ids)
             at += r.length
         assert at == len(ids)
     sequences = {}
