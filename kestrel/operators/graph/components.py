@@ -83,23 +83,26 @@ def greedy_modularity(und: DataFrame, vertices: DataFrame) -> DataFrame:
     return memb.select("id", "community")
 
 
-def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: float = 0.05, patience: int = 3) -> DataFrame:
+def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: float = 0.05) -> DataFrame:
     """(id, community): divisive clustering by repeatedly cutting the most central edges.
 
     Each round computes exact edge betweenness of the remaining graph (both directions of
     an undirected edge summed), removes the ``batch_share`` of remaining edges with the
     highest values (at least one edge), and scores the connected components of what remains
-    by modularity on the original graph.  The best-scoring partition seen is returned; the
-    cutting stops once ``patience`` rounds in a row bring no improvement, since modularity
-    along the cutting sequence rises to a peak and then falls.  Cutting edges in batches
-    rather than one at a time is what makes the rounds affordable.
+    by modularity on the original graph.  The best-scoring partition of the whole cutting
+    sequence is returned.  Later partitions only split the present one, so none can have more
+    edges inside communities, nor a smaller degree term than single vertices; the cutting stops
+    once that bound is no better than the best score.  Cutting edges in batches rather than one
+    at a time is what makes the rounds affordable.
     """
     from kestrel.operators.graph.paths import edge_betweenness
-    from kestrel.operators.graph.structure import modularity
+    from kestrel.operators.graph.structure import modularity, undirected_degree
 
     current = cut_lineage(und.select("a", "b"))
     best = cut_lineage(connected_components(current, vertices).withColumnRenamed("component", "community"))
-    best_q, stale = modularity(und, best).first()["modularity"], 0
+    best_q = modularity(und, best).first()["modularity"]
+    edges = und.count()
+    least_term = undirected_degree(und).agg(F.sum(F.pow(F.col("degree") / (2 * max(1, edges)), 2))).first()[0]
     while m := current.count():
         eb = edge_betweenness(both_directions(current), vertices)
         per_edge = eb.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "betweenness").groupBy(
@@ -109,10 +112,10 @@ def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: flo
         current = cut_lineage(current.join(cut, on=["a", "b"], how="left_anti"))
         memb = cut_lineage(connected_components(current, vertices).withColumnRenamed("component", "community"))
         q = modularity(und, memb).first()["modularity"]
-        if best_q is None or (q is not None and q > best_q + 1e-12):
-            best, best_q, stale = memb, q, 0
-        else:
-            stale += 1
-            if stale >= patience:
-                break
+        if q > best_q + 1e-12:
+            best, best_q = memb, q
+        ends = [memb.select(F.col("id").alias(v), F.col("community").alias(f"c{v}")) for v in ("a", "b")]
+        inside = und.join(ends[0], on="a").join(ends[1], on="b").where("ca = cb").count()
+        if inside / edges - least_term <= best_q:
+            break
     return best.select("id", "community")

@@ -137,3 +137,12 @@ def test_community_summary(graph, spark):
     rows = {r["community"]: (r["size"], r["modularity"]) for r in structure.community_summary(und, memb).collect()}
     assert rows[0][0] == 6 and rows[1][0] == 4
     assert rows[0][1] == pytest.approx(0.254848, abs=1e-6)
+
+
+def test_edge_cuts_reach_groups_with_a_quarter_of_edges_between_them(spark):
+    from itertools import combinations
+
+    groups = [range(4), range(4, 8)]
+    edges = [e for g in groups for e in combinations(g, 2)] + [(k, k + 4) for k in range(4)]
+    found = components.edge_betweenness_split(spark.createDataFrame(edges, "a long, b long"), spark.range(8)).collect()
+    assert {r.id: r.community for r in found} == {k: k // 4 * 4 for k in range(8)}
