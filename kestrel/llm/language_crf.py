@@ -128,19 +128,19 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.nd
 def fit(labelled: DataFrame, label: str = "lang", sample: int = 600, words: int = 96, rounds: int = 60) -> LanguageModel:
     """Learn from texts with a known language (columns text and ``label``).
 
-    Each language gives at most ``sample`` texts, those with the smallest hashes, and each text a
+    Each language gives at most ``sample`` different texts, those with the smallest hashes, and each text a
     run of at most ``words`` words.  Runs are joined end to end and cut into sequences, so
     languages meet within a sequence and the model sees changes of language.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col(label).cast("string").alias("label")).where("label IS NOT NULL AND text <> ''")
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").agg(F.countDistinct(F.xxhash64("text")).alias("count")).collect()}
     languages = sorted(counts)
     texts = []
     for k, language in enumerate(languages):
         # Hashes below a bound that twice the sample is expected to meet; only those texts are sorted.
         bound = min(1.0, (2 * sample + 50) / counts[language]) * (1 << 30)
         likely = rows.where((F.col("label") == language) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(bound)))
-        taken = likely.select("text").orderBy(F.pmod(F.xxhash64("text"), F.lit(1 << 30)), "text").limit(sample).collect()
+        taken = likely.select("text").distinct().orderBy(F.pmod(F.xxhash64("text"), F.lit(1 << 30)), "text").limit(sample).collect()
         texts += [(zlib.crc32(r["text"].encode("utf-8", "surrogatepass")), k, r["text"]) for r in taken]
     run, truth = [], []
     for order, k, text in sorted(texts):

@@ -297,6 +297,16 @@ def test_language_of_mixed_text(spark, odd):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_language_of_which_most_rows_are_copies(spark):
+    rng = random.Random(14)
+    words = {"xx": ["abba", "bacca", "cabab", "acaba"], "yy": ["zuzy", "yxuz", "uzzyx", "xyzu"]}
+    say = lambda k, n: " ".join(rng.choice(words[k]) for _ in range(n))
+    rows = [(say(k, 30), k) for k in words for _ in range(20)] + [("copy", "xx")] * 20_000
+    model = language_crf.fit(spark.createDataFrame(rows, "text string, lang string"), sample=20)
+    found = language_crf.with_language(table(spark, [say("xx", 20), say("yy", 20)]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["xx", "yy"] and set(words["xx"]) <= set(model.lexicon)
+
+
 def test_quality_score_separates_labels(spark, odd):
     rng = random.Random(9)
     good = [sentence(rng, 60) for _ in range(60)]
