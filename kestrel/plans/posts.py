@@ -86,7 +86,7 @@ def batch_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _text_stages(counts_only: bool = False, num_features: int = 1 << 18):
     """Tokenise like ``text.letter_tokens``, drop stop words, then either exact token counts
-    over the learned vocabulary (count models) or hashed term counts weighted by IDF."""
+    over the vocabulary of all terms (count models) or hashed term counts weighted by IDF."""
     from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover
 
     stages = [
@@ -94,7 +94,7 @@ def _text_stages(counts_only: bool = False, num_features: int = 1 << 18):
         StopWordsRemover(inputCol="words", outputCol="tokens", stopWords=list(text.STOP_WORDS), caseSensitive=True),
     ]
     if counts_only:
-        stages.append(CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0))
+        stages.append(CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=(1 << 31) - 1))
     else:
         stages += [HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features), IDF(inputCol="tf", outputCol="features")]
     return stages

@@ -216,3 +216,14 @@ def test_weighted_transitivity_against_brute_force(spark, data_dir):
             continue
         num = sum((adj[j] + adj[h]) / 2 for j in adj for h in adj if j != h and h in nb.get(j, {}))
         assert got[i] == pytest.approx(num / (s * (k - 1)))
+
+
+def test_spam_counts_keep_every_term(spark):
+    from pyspark.ml import Pipeline
+
+    from kestrel.plans import posts
+
+    terms = 300_000
+    texts = spark.range(terms).select(F.concat(F.lit("x"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    model = Pipeline(stages=posts._text_stages(counts_only=True)).fit(texts)
+    assert len(model.stages[-1].vocabulary) == terms
