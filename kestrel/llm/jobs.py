@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import compression_quality, decontaminate, language_crf, packing, passages, sections, simhash_links, token_files, warc, winnowing
+from kestrel.llm import compression_quality, decontaminate, impact_search, language_crf, packing, passages, sections, simhash_links, token_files, warc, winnowing
 from kestrel.session import scratch_path, short_lived_shuffles
 from kestrel.sources import files
 
@@ -79,6 +79,15 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return winnowing.edit_sensitivity(files.read_table(spark, data_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every 20th one, components rounded down to 64ths."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    rounded = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = files.read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.when(finite, rounded).alias("vector"))
+    found = impact_search.top_scores(vectors, vectors.where("id % 20 = 0"), k=20)
+    return found.withColumnRenamed("id", "vec_id")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> compression_quality.QualityModel:
     """The quality model learned from labelled documents; a fifth of them is left for checks."""
     labels = files.read_table(spark, data_dir, "labels").where(~in_fold(5, 0))
