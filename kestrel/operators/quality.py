@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.stats import pearson_from_moments
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None, threshold: float = 0.6) -> DataFrame:
@@ -47,40 +46,19 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return agg.select(rows).select("r.*")
 
 
-def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pairwise-complete moments for every ordered pair i < j, in one aggregate.
-
-    Returns one row per pair with n, sums, sums of squares and cross products, from which
-    covariance and correlation follow exactly.
-    """
-    cols = list(columns)
-    aggs, pairs = [], []
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-            both = a.isNotNull() & b.isNotNull()
-            xa, xb = F.when(both, a), F.when(both, b)
-            k = len(pairs)
-            aggs += [F.count_if(both).alias(f"n{k}"), F.sum(xa).alias(f"sx{k}"), F.sum(xb).alias(f"sy{k}"),
-                     F.sum(xa * xa).alias(f"sxx{k}"), F.sum(xb * xb).alias(f"syy{k}"), F.sum(xa * xb).alias(f"sxy{k}")]
-            pairs.append((cols[i], cols[j]))
-    agg = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{k}").alias("n"),
-                 F.col(f"sx{k}").alias("sx"), F.col(f"sy{k}").alias("sy"), F.col(f"sxx{k}").alias("sxx"),
-                 F.col(f"syy{k}").alias("syy"), F.col(f"sxy{k}").alias("sxy"))
-        for k, (a, b) in enumerate(pairs)
-    ])).alias("r")
-    return agg.select(rows).select("r.*")
-
-
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sample covariance and Pearson r for each pair (pairwise-complete rows)."""
-    m = pair_moments(df, columns)
-    n = F.col("n").cast("double")
-    cov = F.when(F.col("n") >= 2, (F.col("sxy") - F.col("sx") * F.col("sy") / n) / (n - 1))
-    r = pearson_from_moments(n, F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy"))
-    return m.select("col_a", "col_b", F.col("n").cast("long").alias("n"), cov.alias("covariance"), r.alias("correlation"))
+    """Sample covariance and Pearson r for each pair (pairwise-complete rows); r is NULL if either side is constant there."""
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
+    aggs = []
+    for k, (a, b) in enumerate(pairs):
+        x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        both = x.isNotNull() & y.isNotNull()
+        # Rounding can leave a constant column some variance, so its range decides.
+        varies = [F.min(F.when(both, c)) < F.max(F.when(both, c)) for c in (x, y)]
+        spread = F.stddev_samp(F.when(both, x)) * F.stddev_samp(F.when(both, y))
+        aggs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.count_if(both).alias("n"), F.covar_samp(x, y).alias("covariance"),
+                             F.when(varies[0] & varies[1], F.try_divide(F.covar_samp(x, y), spread)).alias("correlation")).alias(f"p{k}"))
+    return df.agg(*aggs).select(F.explode(F.array(*[f"p{k}" for k in range(len(pairs))])).alias("p")).select("p.*")
 
 
 def impute(df: DataFrame, means: Sequence[str] = (), constants: dict | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import int_from_text
+from kestrel.report import report
 from kestrel.session import scratch_path
 from kestrel.sources import read_table
 
@@ -63,12 +64,13 @@ def comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parsed rows of valid folders.
+    """Parsed rows of valid folders; reports how many lines there are, and how many are comments.
 
     They are written as JSON to ``out_dir/parsed``, and rows of invalid folders to
     ``out_dir/review`` for inspection; by default ``out_dir`` is a new folder in the session's
     shared one.
     """
+    report("annotation lines", comment_counts(spark, data_dir))
     parsed = parse_fields(split_fields(load(spark, data_dir)))
     path = out_dir or scratch_path(spark, "annotations")
     parsed.where(valid_folder()).write.mode("overwrite").json(f"{path}/parsed")

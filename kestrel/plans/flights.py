@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from kestrel.functions.columns import hash_uniform, int_from_text, is_bad_integer_text
 from kestrel.operators import relational, stats
+from kestrel.report import report
 from kestrel.session import scratch_path
 from kestrel.sources import read_table
 
@@ -108,12 +109,14 @@ def ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> D
 def merge_loads(spark: SparkSession, feed: DataFrame, table_path: str, batch_col: str = "load_batch") -> str:
     """Add a delivery of the feed to a flight table kept as a log with one partition per delivery.
 
-    A delivery is named by its number of rows and a hash over all of them.  Merging it again
-    replaces its own partition and changes nothing; a later delivery of the same period is a
-    partition of its own, so no row is lost however the feed is cut.  Returns the name.
+    A delivery is named by its number of rows and the sum of all their hashes, in which repeated
+    rows count too.  Merging it again replaces its own partition and changes nothing; a later
+    delivery of the same period is a partition of its own, so no row is lost however the feed is
+    cut.  Returns the name.
     """
-    rows = feed.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*feed.columns)), F.min("loaded_at")).first()
-    name = f"{rows[0]}-{(rows[1] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{rows[2]:%Y%m%d%H%M%S}" if rows[0] else "empty"
+    row_hash = F.xxhash64(*feed.columns, *[F.col(c).isNull() for c in feed.columns]).cast("decimal(28,0)")
+    rows = feed.agg(F.count(F.lit(1)), F.sum(row_hash), F.min("loaded_at")).first()
+    name = f"{rows[0]}-{rows[1]}-{rows[2]:%Y%m%d%H%M%S}" if rows[0] else "empty"
     (feed.withColumn(batch_col, F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(batch_col).parquet(table_path))
     return name
@@ -141,7 +144,8 @@ def cast_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Status of every distinct row: 'bad' when a measure's text is not an integer or 'NA'.
 
     Clean and bad rows are written to separate folders (``status=clean`` and ``status=bad``)
-    under ``out_dir``, by default a new folder in the session's shared one.
+    under ``out_dir``, by default a new folder in the session's shared one, and their numbers are
+    reported.
     """
     rows = distinct_rows(spark, data_dir)
     bad = F.filter(
@@ -153,7 +157,9 @@ def cast_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     path = out_dir or scratch_path(spark, "flights_quarantine")
     out.write.mode("overwrite").partitionBy("status").parquet(path)
-    return spark.read.schema(out.schema).parquet(path).select(*ROW_KEY, "status", "bad_columns")
+    stored = spark.read.schema(out.schema).parquet(path)
+    report("flight rows by status", status_counts(stored))
+    return stored.select(*ROW_KEY, "status", "bad_columns")
 
 
 def status_counts(quarantined: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import ml, quality, relational
 from kestrel.operators.metrics import regression_metrics
+from kestrel.report import report
 from kestrel.session import scratch_path
 from kestrel.sources import read_table
 
@@ -313,7 +314,10 @@ def _price_pipeline(estimator):
 
 
 def price_forest(spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = 42) -> DataFrame:
-    """Random-forest price model trained on past sales, saved, reloaded and applied to open homes."""
+    """Random-forest price model trained on past sales, saved, reloaded and applied to open homes.
+
+    Reports how much each feature counts in the model.
+    """
     from pyspark.ml import PipelineModel
     from pyspark.ml.regression import RandomForestRegressor
 
@@ -325,6 +329,7 @@ def price_forest(spark: SparkSession, data_dir: str, model_path: str | None = No
     path = model_path or scratch_path(spark, "price_forest_model")
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
+    report("price model", _importances(spark, reloaded, train))
     return reloaded.transform(test).select("no", "salescloseprice", "prediction")
 
 
@@ -336,6 +341,10 @@ def price_importances(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     train = data.where((F.col("split") == "train") & F.col("label").isNotNull())
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8, seed=seed)
     model = _price_pipeline(rf).fit(train)
+    return _importances(spark, model, train)
+
+
+def _importances(spark: SparkSession, model, train: DataFrame) -> DataFrame:
     named = ml.named_importances(model, train.limit(1))
     rows = [(i + 1, name, float(v)) for i, (name, v) in enumerate(named)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
@@ -434,21 +443,56 @@ def isotonic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(pts).select("livingarea", F.col("n").cast("long"), F.col("prediction").alias("fitted"))
 
 
-def walkscore_join(listings: DataFrame, scores: DataFrame, digits: int = 5) -> DataFrame:
-    """Attach scores by coordinates rounded to ``digits`` decimals on both sides.
+def with_walkscore(listings: DataFrame, scores: DataFrame, digits: int = 5) -> DataFrame:
+    """Attach walkability scores by coordinates rounded to ``digits`` decimals on both sides.
 
-    Both sides are cast to one exact decimal type after rounding, so equal coordinates
-    match regardless of how many decimals each source carried.
+    Rounded values are cast to one exact decimal type, so equal places match whatever decimals
+    each source carries.  A place with several scores has the greatest, so no listing is doubled.
     """
-    t = f"decimal(12,{digits})"
-    left = listings.withColumn("_lat", F.round(F.col("latitude").cast("double"), digits).cast(t)).withColumn(
-        "_lon", F.round(F.col("longitude").cast("double"), digits).cast(t))
-    right = scores.select(
-        F.round(F.col("latitude").cast("double"), digits).cast(t).alias("_lat"),
-        F.round(F.col("longitude").cast("double"), digits).cast(t).alias("_lon"),
-        "walkscore",
-    )
-    return left.join(right, on=["_lat", "_lon"], how="left").drop("_lat", "_lon")
+    place = lambda c: F.round(F.col(c).cast("double"), digits).cast(f"decimal(12,{digits})")
+    best = scores.groupBy(place("latitude").alias("_lat"), place("longitude").alias("_lon")).agg(F.max("walkscore").alias("walkscore"))
+    left = listings.withColumn("_lat", place("latitude")).withColumn("_lon", place("longitude"))
+    return left.join(best, on=["_lat", "_lon"], how="left").drop("_lat", "_lon")
+
+
+def walkscore_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with the walkability score of its place, NULL where none is known."""
+    places = load(spark, data_dir).select("no", "latitude", "longitude")
+    return with_walkscore(places, read_table(spark, data_dir, "walkscores"))
+
+
+def feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One row of features per listing for price models, next to the sale price.
+
+    Ratios, roof age, garage, weekday, the city's median price of the year before and the place's
+    walkability; -1 stands for anything unknown, so only the label can be NULL.  The table is
+    written to ``out_path`` (by default a new folder in the session's shared one) and read back; its
+    row count must equal that of the listings, and the number of known scores is reported.
+    """
+    rows = with_walkscore(load(spark, data_dir), read_table(spark, data_dir, "walkscores"))
+    for more in (garage_flags, date_features, prior_year_median):
+        extra = more(spark, data_dir)
+        rows = rows.join(extra.select("no", *[c for c in ("has_attached_garage", "list_weekday", "prior_year_median") if c in extra.columns]), on="no", how="left")
+    number = lambda c: F.col(c).cast("double")
+    total = number("sqftbelowground") + number("sqftaboveground")
+    features = {
+        "total_sqft": total,
+        "price_per_sqft": F.try_divide(number("listprice"), total),
+        "baths_per_1000sqft": F.try_divide(1000 * number("bathstotal"), total),
+        "lot_sqft": 43560 * number("acres"),
+        "tax_to_list": F.try_divide(number("taxes"), number("listprice")),
+        "bed_to_baths": F.try_divide(number("bedrooms"), number("bathstotal")),
+        "old_roof": F.when(F.col("roof").contains("Age Over 8 Years"), 1).when(F.col("roof").contains("Age 8 Years or Less"), 0),
+        "has_attached_garage": F.col("has_attached_garage"), "list_weekday": F.col("list_weekday"),
+        "prior_year_median": F.col("prior_year_median"), "walkscore": F.col("walkscore"),
+    }
+    path = out_path or scratch_path(spark, "listing_features")
+    rows.select("no", *[F.coalesce(c, F.lit(-1)).alias(name) for name, c in features.items()], "salescloseprice").write.mode("overwrite").parquet(path)
+    table = spark.read.parquet(path)
+    known = report("listing features", table.agg(F.count(F.lit(1)).alias("listings"), F.count_if(F.col("walkscore") >= 0).alias("with walkscore")))
+    if known[0]["listings"] != load(spark, data_dir).count():
+        raise ValueError("attaching other data changed the number of listings")
+    return table
 
 
 # --------------------------------------------------------------------------- the same results in SQL (DuckDB)
@@ -579,3 +623,21 @@ CORRELATIONS_SQL = "WITH p AS (\n" + "\nUNION ALL\n".join(
 SELECT *, CAST(CASE WHEN col_a = 'salescloseprice' THEN row_number() OVER (PARTITION BY col_a ORDER BY abs(correlation) DESC NULLS LAST, col_b) END AS INTEGER) AS target_rank
 FROM p
 """
+
+WALKSCORE_JOIN_SQL = """
+WITH s AS (SELECT round(latitude, 5)::DECIMAL(12,5) AS lat, round(longitude, 5)::DECIMAL(12,5) AS lon, max(walkscore) AS walkscore FROM walkscores GROUP BY ALL)
+SELECT no, latitude, longitude, walkscore
+FROM listings LEFT JOIN s ON lat = round(latitude, 5)::DECIMAL(12,5) AND lon = round(longitude, 5)::DECIMAL(12,5)
+"""
+
+FEATURE_TABLE_SQL = "WITH w AS (" + WALKSCORE_JOIN_SQL + "), p AS (" + PRIOR_YEAR_MEDIAN_SQL + "), g AS (" + GARAGE_FLAGS_SQL + """)
+SELECT no, coalesce((sqftbelowground + sqftaboveground)::DOUBLE, -1) AS total_sqft,
+  coalesce(listprice / nullif(sqftbelowground + sqftaboveground, 0), -1) AS price_per_sqft,
+  coalesce(1000.0::DOUBLE * bathstotal / nullif(sqftbelowground + sqftaboveground, 0), -1) AS baths_per_1000sqft,
+  coalesce(43560 * acres, -1) AS lot_sqft, coalesce(taxes / nullif(listprice, 0), -1) AS tax_to_list,
+  coalesce(bedrooms::DOUBLE / nullif(bathstotal, 0), -1) AS bed_to_baths,
+  CASE WHEN contains(roof, 'Age Over 8 Years') THEN 1 WHEN contains(roof, 'Age 8 Years or Less') THEN 0 ELSE -1 END AS old_roof,
+  coalesce(has_attached_garage, -1) AS has_attached_garage, CAST(dayofweek(listdate) + 1 AS INTEGER) AS list_weekday,
+  coalesce(prior_year_median, -1) AS prior_year_median, coalesce(walkscore, -1) AS walkscore, salescloseprice
+FROM listings LEFT JOIN w USING (no) LEFT JOIN p USING (no) LEFT JOIN g USING (no)
+"""

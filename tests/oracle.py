@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "flights", "airports", "planes", "listings", "movies", "ratings", "posts", "dog_annotations",
-    "copurchases", "bike_trips", "subscribers", "call_links",
+    "copurchases", "bike_trips", "subscribers", "call_links", "walkscores",
 ]
 
 
