@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.graph.build import both_directions
 from kestrel.operators.graph.structure import oriented
 from kestrel.operators.iterate import cut_lineage
 
@@ -80,3 +81,12 @@ def clique_neighborhood(und: DataFrame, size: int, vertex) -> DataFrame:
     """Cliques of ``size`` members that hold ``vertex``, and the distinct members they bring."""
     held = cliques_of_size(und, size).where(F.array_contains("members", F.lit(vertex)))
     return held.select("members", F.explode("members").alias("member"))
+
+def clique_circles(und: DataFrame, centres: DataFrame) -> DataFrame:
+    """(centre, id): each centre that is in a clique of three, and all members of its cliques of three.
+
+    Only edges between a centre's neighbours are looked at, never the cliques of the whole graph.
+    """
+    near = both_directions(und).join(centres.select(F.col("id").alias("src")), on="src").select(F.col("src").alias("centre"), F.col("dst").alias("id"))
+    tied = und.join(near.select("centre", F.col("id").alias("a")), on="a").join(near.select("centre", F.col("id").alias("b")), on=["centre", "b"])
+    return tied.select("centre", F.explode(F.array("centre", "a", "b")).alias("id")).distinct()

@@ -265,3 +265,8 @@ def community_summary(und: DataFrame, membership: DataFrame, min_size: int = 1,
     if max_size is not None:
         band = band & (F.col("size") <= max_size)
     return sizes.where(band).crossJoin(F.broadcast(modularity(und, membership)))
+
+def neighbor_averages(both: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
+    """(id, avg_<c>...): plain means of each column of ``values`` (id, ...) over the neighbours of every vertex that has any."""
+    of_neighbors = both.join(values.select(F.col("id").alias("dst"), *columns), on="dst")
+    return of_neighbors.groupBy(F.col("src").alias("id")).agg(*[F.avg(c).alias(f"avg_{c}") for c in columns])

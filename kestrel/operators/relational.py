@@ -182,3 +182,16 @@ def lag_within_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence
     for c in cols:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_pos") == 1, F.col(f"_carry_{c}")).otherwise(F.col(f"prev_{c}")))
     return out.drop("_slice", "_pos", *[f"_carry_{c}" for c in cols])
+
+def mark_top_share(df: DataFrame, score: str, key: str, share: float, name: str) -> DataFrame:
+    """Mark the rows with the highest scores: exactly ``share`` of all rows, rounded up; ties go to the smaller ``key``.
+
+    Ranks are running totals over ranges of scores, so no task sorts all rows.
+    """
+    import math
+
+    from kestrel.operators.stats import prefix_sum
+
+    wanted = math.ceil(round(share * df.count(), 9))
+    ordered = df.withColumn("_order", F.struct((-F.col(score)).alias("s"), F.col(key).alias("k"))).withColumn("_one", F.lit(1))
+    return prefix_sum(ordered, "_order", "_one", "_rank").withColumn(name, F.col("_rank") <= wanted).drop("_order", "_one", "_rank")

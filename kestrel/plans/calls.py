@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import hash_uniform
+from kestrel.functions.columns import hash_fold, hash_uniform
+from kestrel.operators import relational
 from kestrel.operators.graph import build, centrality, cliques, components, paths, structure
 from kestrel.operators.iterate import cut_lineage
 from kestrel.operators.metrics import roc_auc, top_decile_lift
@@ -271,6 +272,58 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.fillna(0, subset=[c for c in out.columns if c != "future"])
 
 
+def close_contacts(spark: SparkSession, data_dir: str, least_minutes: float = 120.0) -> DataFrame:
+    """For every customer, those with whom they spent at least two hours on the phone."""
+    ids = subscribers(spark, data_dir).select(F.col("customer_id").alias("id"))
+    calls = read_table(spark, data_dir, "call_links").distinct().withColumn("minutes", F.coalesce("minutes", F.lit(0.0)))
+    ties = build.undirected_weighted(calls, "from_id", "to_id", "minutes").withColumn("minutes", F.round("weight", 6))
+    close = ties.where(F.col("minutes") >= least_minutes)
+    known = close.join(ids.withColumnRenamed("id", "a"), on="a", how="left_semi").join(ids.withColumnRenamed("id", "b"), on="b", how="left_semi")
+    both = known.select(F.col("a").alias("id"), F.col("b").alias("other"), "minutes").unionByName(known.select(F.col("b").alias("id"), F.col("a").alias("other"), "minutes"))
+    per = both.groupBy("id").agg(F.sort_array(F.collect_list("other")).alias("contacts"), F.count(F.lit(1)).alias("n_contacts"), F.sum("minutes").alias("minutes"))
+    return ids.join(per, on="id", how="left").select(
+        F.col("id").alias("customer_id"), F.coalesce("contacts", F.array().cast("array<bigint>")).alias("contacts"),
+        F.coalesce("n_contacts", F.lit(0)).cast("long").alias("n_contacts"), F.coalesce("minutes", F.lit(0.0)).alias("minutes"))
+
+
+def neighbor_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average degree (as a share of all others), triangles and transitivity of each customer's contacts."""
+    v, und = call_graph(spark, data_dir)
+    local = structure.clustering(und, v).crossJoin(F.broadcast(v.agg(F.count(F.lit(1)).alias("n"))))
+    values = local.select("id", F.try_divide(F.col("degree").cast("double"), F.col("n") - 1.0).alias("degree"), F.col("triangles").cast("double"),
+                          F.coalesce("local", F.lit(0.0)).alias("transitivity"))
+    names = ["degree", "triangles", "transitivity"]
+    averages = structure.neighbor_averages(build.both_directions(und), values, names)
+    return v.select("id").join(averages, on="id", how="left").select(F.col("id").alias("customer_id"), *[f"avg_{c}" for c in names])
+
+
+def retention_list(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Current customers by their risk of leaving in the next period; the riskiest tenth is to be contacted.
+
+    Customers are dealt into folds, and each fold is scored by a model fitted on the others, so
+    nobody's own outcome affects their risk.  The features are those of ``feature_table``.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    data = cut_lineage(feature_table(spark, data_dir).withColumn("fold", hash_fold(seed, folds, "customer_id")).withColumn("label", F.col("future").cast("double")))
+    model = Pipeline(stages=[VectorAssembler(inputCols=STRUCTURAL + RELATIONAL, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+                             LogisticRegression(maxIter=100, regParam=0.001)])
+    scored = []
+    for fold in range(folds):
+        train, own = data.where((F.col("fold") != fold) & F.col("label").isNotNull()), data.where(F.col("fold") == fold)
+        if train.select("label").distinct().count() < 2:  # nothing to tell apart
+            scored.append(own.select("customer_id", F.lit(0.0).alias("risk")))
+        else:
+            scored.append(model.fit(train).transform(own).select("customer_id", vector_to_array("probability")[1].alias("risk")))
+    risks = scored[0]
+    for more in scored[1:]:
+        risks = risks.unionByName(more)
+    return relational.mark_top_share(cut_lineage(risks), "risk", "customer_id", 0.1, "contact")
+
+
 STRUCTURAL = ["degree", "triangles", "transitivity", "pagerank"]
 RELATIONAL = ["churn_neighbors", "churn_share", "churn2", "churn2_share", "personalized_pagerank"]
 
@@ -358,3 +411,22 @@ SELECT CASE WHEN var_pop(ds.k) > 0 AND var_pop(dd.k) > 0 THEN corr(ds.k, dd.k) E
   CASE WHEN var_pop(vs.churn) > 0 AND var_pop(vd.churn) > 0 THEN corr(vs.churn, vd.churn) END AS churn_assortativity
 FROM bd JOIN dg ds ON ds.id = bd.src JOIN dg dd ON dd.id = bd.dst JOIN v vs ON vs.id = bd.src JOIN v vd ON vd.id = bd.dst
 """
+
+NEIGHBOR_AVERAGES_SQL = "WITH " + _GRAPH_SQL + """,
+d AS (SELECT v.id, count(bd.src) AS k FROM v LEFT JOIN bd ON bd.src = v.id GROUP BY v.id),
+t AS (SELECT x.src AS id, count(*) / 2 AS t FROM bd x JOIN bd y ON y.src = x.dst JOIN bd z ON z.src = y.dst AND z.dst = x.src GROUP BY 1),
+f AS (SELECT d.id, k / ((SELECT count(*) FROM v) - 1)::DOUBLE AS degree, coalesce(t, 0) AS triangles,
+        CASE WHEN k < 2 THEN 0 ELSE 2 * coalesce(t, 0) / (k * (k - 1))::DOUBLE END AS transitivity FROM d LEFT JOIN t USING (id))
+SELECT v.id AS customer_id, avg(f.degree) AS avg_degree, avg(f.triangles) AS avg_triangles, avg(f.transitivity) AS avg_transitivity
+FROM v LEFT JOIN bd ON bd.src = v.id LEFT JOIN f ON f.id = bd.dst GROUP BY v.id
+"""
+
+CLOSE_CONTACTS_SQL = """
+WITH v AS (SELECT customer_id AS id FROM subscribers),
+t AS (SELECT least(from_id, to_id) AS a, greatest(from_id, to_id) AS b, round(sum(coalesce(minutes, 0)), 6) AS m
+      FROM (SELECT DISTINCT * FROM call_links) WHERE from_id <> to_id GROUP BY ALL HAVING m >= 120),
+k AS (SELECT * FROM t WHERE a IN (SELECT id FROM v) AND b IN (SELECT id FROM v)),
+e AS (SELECT a AS id, b AS o, m FROM k UNION ALL SELECT b, a, m FROM k)
+SELECT v.id AS customer_id, coalesce(list(o ORDER BY o) FILTER (WHERE o IS NOT NULL), []) AS contacts, count(o) AS n_contacts, coalesce(sum(m), 0) AS minutes
+FROM v LEFT JOIN e USING (id) GROUP BY v.id
+"""

@@ -47,6 +47,21 @@ def triad_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.triad_census(e, v)
 
 
+def lead_products(spark: SparkSession, data_dir: str, more_out: int = 3, fewer_in: int = 3) -> DataFrame:
+    """Products with many outgoing and few incoming links: their links on each date, and to better or worse sellers."""
+    rows = links(spark, data_dir)
+    _, e = network(spark, data_dir)
+    out, into = (e.groupBy(F.col(end).alias("id")).agg(F.count(F.lit(1)).alias(f"{end}_links")) for end in ("src", "dst"))
+    lead = out.join(into, on="id", how="left").where((F.col("src_links") > more_out) & (F.coalesce("dst_links", F.lit(0)) < fewer_in)).select("id")
+    edges = rows.where("from_id != to_id").select(F.col("from_id").alias("src"), F.col("to_id").alias("dst"), "purchase_date", "salesrank_from", "salesrank_to")
+    worse = F.col("salesrank_from") <= F.col("salesrank_to")
+    daily = build.incident_edges(edges, lead, "out").groupBy("src", "purchase_date", "dst").agg(F.bool_or(worse).alias("worse"))
+    counts = daily.groupBy(F.col("src").alias("id"), "purchase_date").agg(
+        F.count(F.lit(1)).alias("out_links"), F.count_if("worse").alias("to_worse"), F.count_if(~F.col("worse")).alias("to_better"))
+    grid = lead.crossJoin(rows.select("purchase_date").distinct())  # one row for each product and snapshot
+    return grid.join(counts, on=["id", "purchase_date"], how="left").fillna(0).withColumnRenamed("id", "product_id")
+
+
 def roles(spark: SparkSession, data_dir: str) -> DataFrame:
     v, e = network(spark, data_dir)
     d = structure.directed_degrees(e, v).where((F.col("in_degree") > 0) & (F.col("out_degree") > 0))
@@ -266,3 +281,11 @@ ri AS (SELECT CAST(row_number() OVER (ORDER BY i DESC, id) AS INTEGER) AS rank,
 ro AS (SELECT CAST(row_number() OVER (ORDER BY o DESC, id) AS INTEGER) AS rank, id AS out_product, o AS out_degree FROM d, qo WHERE o > qo.q)
 SELECT coalesce(ri.rank, ro.rank) AS rank, in_product, in_degree, out_product, out_degree FROM ri FULL JOIN ro ON ri.rank = ro.rank
 """
+
+LEAD_PRODUCTS_SQL = """
+WITH e AS (SELECT DISTINCT from_id, to_id FROM copurchases WHERE from_id <> to_id),
+l AS (SELECT from_id AS id FROM e GROUP BY 1 HAVING count(*) > 3 AND (SELECT count(*) FROM e i WHERE i.to_id = e.from_id) < 3),
+d AS (SELECT from_id AS id, to_id, purchase_date, bool_or(salesrank_from <= salesrank_to) AS worse FROM copurchases WHERE from_id <> to_id GROUP BY ALL)
+SELECT l.id AS product_id, p.purchase_date, count(d.to_id) AS out_links, count(*) FILTER (WHERE worse) AS to_worse, count(*) FILTER (WHERE NOT worse) AS to_better
+FROM l CROSS JOIN (SELECT DISTINCT purchase_date FROM copurchases) p LEFT JOIN d ON d.id = l.id AND d.purchase_date = p.purchase_date GROUP BY ALL
+"""

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.iterate import cut_lineage
 from kestrel.plans.flights import FEED_SCHEMA, raw_feed
 from kestrel.plans.posts import load as load_posts
+from kestrel.report import report
 from kestrel.session import scratch_path
-from kestrel.sources import read_csv, read_json, read_table, read_text, write_csv, write_json, write_text
+from kestrel.sources import discovery, read_csv, read_json, read_table, read_text, write_csv, write_json, write_text
 from kestrel.streaming.posts_hourly import POST_SCHEMA
 
 
@@ -55,6 +57,22 @@ def listings_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, schema=listings.schema, header=True)
 
 
+def discover_types(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Load the flight feed from a CSV delivery that declares no types, and list the type found for each column.
+
+    The typed table is written to ``out_path``, by default a new folder in the session's shared one,
+    and its number of rows reported.
+    """
+    delivery = scratch_path(spark, "undeclared_csv")
+    read_table(spark, data_dir, "flights").write.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(delivery)
+    text = spark.read.option("header", True).csv(delivery)
+    found = cut_lineage(discovery.column_types(text))
+    path = out_path or scratch_path(spark, "discovered")
+    discovery.with_types(text, {r["column_name"]: r["type"] for r in found.collect()}).write.mode("overwrite").parquet(path)
+    report("delivery", spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows loaded")))
+    return found
+
+
 def carrier_summary_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and distinct routes per carrier, stated in SQL over a temporary view."""
     raw_feed(spark, data_dir).createOrReplaceTempView("flight_feed")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from kestrel.functions.columns import hash_uniform, int_from_text, is_bad_integer_text
 from kestrel.operators import relational, stats
+from kestrel.operators.graph import reach
 from kestrel.report import report
 from kestrel.session import scratch_path
 from kestrel.sources import read_table
@@ -168,6 +169,13 @@ def status_counts(quarantined: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- enrichment and joins
 
+def shortest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest way in miles between every pair of airports, direct or with changes."""
+    routes = raw_feed(spark, data_dir).where("origin != dest AND distance > 0").select(
+        F.col("origin").alias("src"), F.col("dest").alias("dst"), F.col("distance").cast("long").alias("length"))
+    return reach.shortest_ways(routes).select(F.col("src").alias("origin"), F.col("dst").alias("dest"), F.col("length").alias("miles"), "legs", "path")
+
+
 def airport_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destination airport name and time zone for every distinct flight row; unknown codes keep NULLs.
 

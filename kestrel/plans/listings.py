@@ -443,6 +443,15 @@ def isotonic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(pts).select("livingarea", F.col("n").cast("long"), F.col("prediction").alias("fitted"))
 
 
+def address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """House number, street type and what stands before it, with the address reversed for search by ending."""
+    words = F.filter(F.split("streetaddress", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    parts = load(spark, data_dir).select("no", "streetaddress", words.alias("words"))
+    before = F.array_join(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), " ")
+    return parts.select("no", F.get("words", F.lit(0)).alias("first_word"), F.get("words", F.size("words") - 1).alias("last_word"),
+                        F.when(F.size("words") > 0, before).alias("all_but_last"), F.reverse("streetaddress").alias("reversed"))
+
+
 def with_walkscore(listings: DataFrame, scores: DataFrame, digits: int = 5) -> DataFrame:
     """Attach walkability scores by coordinates rounded to ``digits`` decimals on both sides.
 
@@ -641,3 +650,8 @@ SELECT no, coalesce((sqftbelowground + sqftaboveground)::DOUBLE, -1) AS total_sq
   coalesce(prior_year_median, -1) AS prior_year_median, coalesce(walkscore, -1) AS walkscore, salescloseprice
 FROM listings LEFT JOIN w USING (no) LEFT JOIN p USING (no) LEFT JOIN g USING (no)
 """
+
+ADDRESS_PARTS_SQL = """
+WITH w AS (SELECT no, streetaddress, list_filter(regexp_split_to_array(streetaddress, '[\\x20\\x09-\\x0D]+'), lambda x: x <> '') AS w FROM listings)
+SELECT no, w[1] AS first_word, w[-1] AS last_word, CASE WHEN len(w) > 0 THEN coalesce(array_to_string(w[:-2], ' '), '') END AS all_but_last, reverse(streetaddress) AS reversed FROM w
+"""

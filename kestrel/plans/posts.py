@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import hash_uniform
 from kestrel.operators import relational, text
+from kestrel.operators.graph import build, cliques, reach, structure
+from kestrel.operators.graph.louvain import louvain
+from kestrel.operators.iterate import cut_lineage
 from kestrel.sources import read_table
 
 # Posts before this instant form the first load batch.
@@ -62,6 +65,53 @@ def mention_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("io_ratio", F.try_divide(F.col("in_degree").cast("double"), F.col("out_degree").cast("double")))
 
 
+def repost_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Louvain communities of who reposts whom, with their sizes; each is named by its first member."""
+    und = build.undirected_simple(repost_graph(spark, data_dir))
+    found = cut_lineage(louvain(und, build.endpoint_vertices(und, "a", "b")))
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
+    return found.join(sizes, on="community").select(F.col("id").alias("account"), "community", "members")
+
+
+def most_followed(links: DataFrame) -> DataFrame:
+    """The account, or accounts, to which most different accounts link."""
+    return relational.rows_at_max(links.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n")), "n").select("id")
+
+
+def repost_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who reposted whom among all accounts within two reposts of the most reposted one."""
+    links = repost_graph(spark, data_dir).where("src != dst")
+    return reach.ego_networks(links, most_followed(links), 2).select("centre", "src", "dst", F.col("weight").alias("reposts"), "src_steps", "dst_steps")
+
+
+def mention_circle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions among the most mentioned account and those that form cliques of three with it."""
+    links = mention_graph(spark, data_dir).where("src != dst")
+    circle = cliques.clique_circles(build.undirected_simple(links), most_followed(links))
+    end = lambda name: circle.select("centre", F.col("id").alias(name))
+    return links.join(end("src"), on="src").join(end("dst"), on=["centre", "dst"]).select("centre", "src", "dst", F.col("weight").alias("mentions"))
+
+
+def network_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, density, reciprocity, degree assortativity and in/out ratios of the repost and the mention network."""
+    rows = []
+    for name, graph in (("repost", repost_graph), ("mention", mention_graph)):
+        links = build.directed_simple(graph(spark, data_dir))
+        out, into = (links.groupBy(F.col(end).alias("id")).agg(F.count(F.lit(1)).alias(f"{end}_links")) for end in ("src", "dst"))
+        ratio = F.col("dst_links") / F.col("src_links")
+        accounts = out.join(into, on="id", how="full").agg(F.count(F.lit(1)).alias("accounts"), F.avg(ratio).alias("mean_io_ratio"), F.percentile(ratio, 0.5).alias("median_io_ratio"))
+        mutual = links.join(links.select(F.col("src").alias("dst"), F.col("dst").alias("src"), F.lit(1).alias("back")), on=["src", "dst"], how="left")
+        counts = mutual.agg(F.count(F.lit(1)).alias("links"), F.avg(F.coalesce("back", F.lit(0))).alias("reciprocity"))
+        degrees = links.join(out.withColumnRenamed("id", "src"), on="src").join(into.withColumnRenamed("id", "dst"), on="dst")
+        r = structure.edge_pearson(degrees, "src_links", "dst_links").select(F.col("r").alias("degree_assortativity"))
+        n = F.col("accounts").cast("double")
+        # One row each.
+        rows.append(accounts.crossJoin(counts).crossJoin(r).select(
+            F.lit(name).alias("network"), "accounts", "links", F.try_divide(F.col("links").cast("double"), n * (n - 1)).alias("density"),
+            "reciprocity", "degree_assortativity", "mean_io_ratio", "median_io_ratio"))
+    return rows[0].unionByName(rows[1])
+
+
 def dedupe_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     p = load(spark, data_dir)
     first = relational.first_per_key(p.select("screen_name", "text", "posted_at", "post_id"),
@@ -192,3 +242,34 @@ FROM a
 DEDUPE_REPEATS_SQL = """
 SELECT arg_min(post_id, (posted_at, post_id)) AS post_id, screen_name, count(*) AS n_copies FROM posts GROUP BY screen_name, text
 """
+
+_NET = "SELECT DISTINCT src, dst FROM ({}) WHERE src <> dst"
+
+NETWORK_COMPARE_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  WITH e AS ({_NET.format(graph)}),
+  o AS (SELECT src AS id, count(*) AS k FROM e GROUP BY 1), i AS (SELECT dst AS id, count(*) AS k FROM e GROUP BY 1),
+  a AS (SELECT i.k / o.k::DOUBLE AS io FROM o FULL JOIN i USING (id))
+  SELECT '{name}' AS network, (SELECT count(*) FROM a) AS accounts, (SELECT count(*) FROM e) AS links,
+    (SELECT count(*) FROM e) / nullif((SELECT count(*) FROM a) * ((SELECT count(*) FROM a) - 1), 0)::DOUBLE AS density,
+    (SELECT avg(CASE WHEN EXISTS (SELECT 1 FROM e r WHERE r.src = e.dst AND r.dst = e.src) THEN 1.0 ELSE 0.0 END) FROM e) AS reciprocity,
+    (SELECT CASE WHEN var_pop(o.k) > 0 AND var_pop(i.k) > 0 THEN corr(o.k, i.k) END FROM e JOIN o ON o.id = e.src JOIN i ON i.id = e.dst) AS degree_assortativity,
+    (SELECT avg(io) FROM a) AS mean_io_ratio, (SELECT quantile_cont(io, 0.5) FROM a) AS median_io_ratio)
+""" for name, graph in (("repost", REPOST_GRAPH_SQL), ("mention", MENTION_GRAPH_SQL)))
+
+REPOST_SPREAD_SQL = "WITH g AS (" + REPOST_GRAPH_SQL + """), e AS (SELECT * FROM g WHERE src <> dst),
+n AS (SELECT dst AS centre, count(*) AS k FROM e GROUP BY 1), c AS (SELECT centre FROM n WHERE k = (SELECT max(k) FROM n)),
+one AS (SELECT centre, src AS id FROM c JOIN e ON dst = centre), two AS (SELECT centre, src AS id FROM one JOIN e ON dst = id),
+m AS (SELECT centre, id, CAST(min(steps) AS INTEGER) AS steps
+      FROM (SELECT centre, centre AS id, 0 AS steps FROM c UNION ALL SELECT *, 1 FROM one UNION ALL SELECT *, 2 FROM two) GROUP BY ALL)
+SELECT a.centre, src, dst, weight AS reposts, a.steps AS src_steps, b.steps AS dst_steps
+FROM e JOIN m a ON a.id = src JOIN m b ON b.id = dst AND b.centre = a.centre
+"""
+
+MENTION_CIRCLE_SQL = "WITH g AS (" + MENTION_GRAPH_SQL + """), e AS (SELECT * FROM g WHERE src <> dst),
+t AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+n AS (SELECT dst AS centre, count(*) AS k FROM e GROUP BY 1), c AS (SELECT centre FROM n WHERE k = (SELECT max(k) FROM n)),
+p AS (SELECT DISTINCT centre, x.b AS id FROM c JOIN t x ON x.a = centre JOIN t y ON y.a = x.b JOIN t z ON z.a = y.b AND z.b = centre),
+m AS (SELECT * FROM p UNION SELECT DISTINCT centre, centre FROM p)
+SELECT a.centre, src, dst, weight AS mentions FROM e JOIN m a ON a.id = src JOIN m b ON b.id = dst AND b.centre = a.centre
+"""

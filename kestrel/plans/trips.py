@@ -8,12 +8,12 @@ different stations; its vertices are all station ids appearing in trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import haversine_m
 from kestrel.operators import relational
-from kestrel.operators.graph import build, paths, structure
+from kestrel.operators.graph import build, paths, reach, structure
 from kestrel.sources import read_table
 
 
@@ -78,6 +78,33 @@ def diameter(spark: SparkSession, data_dir: str) -> DataFrame:
                         (-F.col("_far.ns")).cast("int").alias("from_station"), (-F.col("_far.nv")).cast("int").alias("to_station"))
 
 
+def mean_distance_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean shortest path between stations in the station graph of each rider type; all graphs share one search."""
+    t = trips(spark, data_dir).select("usertype", "from_station_id", "to_station_id")
+    end = lambda c: F.struct("usertype", F.col(c).alias("station"))
+    graph = t.select(end("from_station_id").alias("from"), end("to_station_id").alias("to"))
+    sums = reach.distance_sums(build.directed_simple(graph, "from", "to"), build.endpoint_vertices(graph, "from", "to"))
+    total = F.sum("sum_dist").cast("double")
+    return sums.groupBy("id.usertype").agg(F.count(F.lit(1)).alias("n_stations"), F.sum("reached").alias("n_pairs"), F.try_divide(total, F.sum("reached")).alias("mean_distance"))
+
+
+def bikes_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and the least stock at midnight with which a station never runs out, per station and day.
+
+    Bikes that arrive at a moment are there for those who leave at it, so the stock is lowest after
+    a moment's last departure.  Events are summed by moment first: a busy station's day is one
+    window of at most as many rows as it has different times.
+    """
+    t = trips(spark, data_dir)
+    events = t.select(F.col("from_station_id").alias("station_id"), F.col("start_time").alias("at"), F.lit(1).alias("out"), F.lit(0).alias("in")).unionByName(
+        t.select(F.col("to_station_id").alias("station_id"), F.col("stop_time").alias("at"), F.lit(0).alias("out"), F.lit(1).alias("in")))
+    moments = events.groupBy("station_id", "at").agg(F.sum("out").alias("out"), F.sum("in").alias("in")).withColumn("day", F.to_date("at"))
+    so_far = Window.partitionBy("station_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    days = moments.withColumn("stock", F.sum(F.col("in") - F.col("out")).over(so_far)).groupBy("station_id", "day").agg(
+        F.sum("out").alias("departures"), F.sum("in").alias("arrivals"), F.greatest(-F.min("stock"), F.lit(0)).alias("bikes_needed"))
+    return days.select("station_id", "day", "departures", "arrivals", (F.col("arrivals") - F.col("departures")).alias("net_change"), "bikes_needed")
+
+
 def idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle seconds before each trip of a bike and whether the bike moved between trips."""
     t = trips(spark, data_dir).select("trip_id", "bike_id", "start_time", "stop_time", "from_station_id", "to_station_id")
@@ -184,3 +211,11 @@ SELECT v.id AS station_id, coalesce(ks.k, 0) AS degree, CAST(coalesce(ks.st, 0)
   CASE WHEN ks.k >= 2 THEN coalesce(num.num, 0) / (ks.st * (ks.k - 1)) END AS weighted_transitivity
 FROM v LEFT JOIN ks ON ks.s = v.id LEFT JOIN num ON num.s = v.id
 """
+
+BIKES_NEEDED_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips),
+e AS (SELECT from_station_id AS station_id, start_time AS ts, -1 AS x FROM t UNION ALL SELECT to_station_id, stop_time, 1 FROM t),
+r AS (SELECT *, ts::DATE AS day, sum(x) OVER (PARTITION BY station_id, ts::DATE ORDER BY ts, x DESC ROWS UNBOUNDED PRECEDING) AS stock FROM e)
+SELECT station_id, day, count(*) FILTER (WHERE x = -1) AS departures, count(*) FILTER (WHERE x = 1) AS arrivals, CAST(sum(x) AS BIGINT) AS net_change,
+  CAST(greatest(-min(stock), 0) AS BIGINT) AS bikes_needed FROM r GROUP BY station_id, day
+"""
