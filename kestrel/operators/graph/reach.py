@@ -9,15 +9,14 @@ from kestrel.operators.iterate import cut_lineage
 from kestrel.operators.relational import dense_index
 
 
-def distance_levels(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+def distance_levels(edges: DataFrame, numbers: DataFrame) -> DataFrame:
     """(id, block, bits, d): the vertices first reached from ``id`` after d edges, 64 to a row.
 
-    Vertices are numbered; bit i of block b is vertex number 64 b + i.  A vertex passes what it
+    ``numbers`` (id, idx) counts the vertices from 0; bit i of block b is vertex 64 b + i.  A vertex passes what it
     reaches on to those with an edge to it, so one join a round serves all sources, and a vertex
     costs a row for 64 others instead of one for each.  Graphs without common vertices can share
     one search.
     """
-    numbers = dense_index(vertices, "id")
     e = cut_lineage(edges.select(F.col("src").alias("from"), F.col("dst").alias("id")))
     new = cut_lineage(numbers.select("id", F.floor(F.col("idx") / 64).alias("block"), F.expr("shiftleft(1L, idx % 64)").alias("bits"), F.lit(0).alias("d")))
     levels, known, d = new, new.select("id", "block", F.col("bits").alias("known")), 0
@@ -34,10 +33,23 @@ def distance_levels(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 def distance_sums(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """(id, reached, sum_dist, farthest): how many others each vertex reaches, the sum of their distances and the greatest one."""
     n = F.bit_count("bits").cast("long")
-    sums = distance_levels(edges, vertices).groupBy("id").agg(F.sum(n).alias("reached"), F.sum(n * F.col("d")).alias("sum_dist"), F.max("d").alias("farthest"))
+    sums = distance_levels(edges, dense_index(vertices, "id")).groupBy("id").agg(F.sum(n).alias("reached"), F.sum(n * F.col("d")).alias("sum_dist"), F.max("d").alias("farthest"))
     return vertices.select("id").join(sums, on="id", how="left").fillna(0)
 
 
+def longest_distance(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """One row: diameter, n_pairs, total (sum of all distances) and the first pair (src, dst) at the longest distance; NULL without pairs."""
+    numbers = cut_lineage(dense_index(vertices, "id"))
+    levels = distance_levels(edges, numbers)
+    n = F.bit_count("bits").cast("long")
+    stats = levels.agg(F.max("d").alias("diameter"), F.sum(n).alias("n_pairs"), F.sum(n * F.col("d")).alias("total"), F.min(F.struct((-F.col("d")).alias("d"), "id")).alias("far"))
+    ends = levels.join(F.broadcast(stats.select(F.col("far.id").alias("id"), F.col("diameter").alias("d"))), on=["id", "d"])
+    place = F.explode(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("bits", i) == 1))
+    pair = ends.select("block", "id", place.alias("i")).select(F.col("id").alias("src"), (64 * F.col("block") + F.col("i")).alias("idx"))
+    first = pair.join(numbers, on="idx").agg(F.min("src").alias("src"), F.min("id").alias("dst"))
+    return stats.drop("far").crossJoin(first)
+
+
 def ego_networks(edges: DataFrame, centres: DataFrame, radius: int) -> DataFrame:
     """Each centre's own network: (centre, src, dst, src_steps, dst_steps, further columns of ``edges``).
 

@@ -70,12 +70,11 @@ def betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diameter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest and mean shortest path between stations, and the first pair of stations at the longest distance."""
     v, e = station_graph_edges(spark, data_dir)
-    d = paths.distances(e, v)
-    stats = d.agg(F.max("d").alias("diameter"), F.avg("d").alias("mean_distance"), F.count(F.lit(1)).alias("n_pairs"),
-                  F.max(F.struct("d", (-F.col("s")).alias("ns"), (-F.col("v")).alias("nv"))).alias("_far"))
-    return stats.select(F.col("diameter").cast("int"), "mean_distance", "n_pairs",
-                        (-F.col("_far.ns")).cast("int").alias("from_station"), (-F.col("_far.nv")).cast("int").alias("to_station"))
+    return reach.longest_distance(e, v).select(
+        F.col("diameter").cast("int").alias("diameter"), F.try_divide(F.col("total").cast("double"), F.col("n_pairs")).alias("mean_distance"),
+        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), F.col("src").cast("int").alias("from_station"), F.col("dst").cast("int").alias("to_station"))
 
 
 def mean_distance_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
