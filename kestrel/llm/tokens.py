@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A word of Latin letters with one full stop or comma: the mark is always a token of its own.
-MARKED_WORD = re.compile("[a-zÀ-ÖØ-öø-ɏ]+[.,]")
+# A word of Latin letters with one full stop or comma: the mark is always a token of its own.  Not
+# after İ, whose lower case ends in a combining dot that joins the mark.
+MARKED_WORD = re.compile("[a-zÀ-ÖØ-öø-įı-ɏ]+[.,]")
 
 
 class TextEncoder:

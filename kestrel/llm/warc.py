@@ -11,8 +11,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,8 +35,15 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(kind: str, headers: dict[str, object], block: bytes) -> bytes:
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", *(f"{k}: {v}" for k, v in headers.items() if v is not None), f"Content-Length: {len(block)}"]
+def record_id(page_id: int | None, sha1: str) -> str:
+    """The same page with the same payload always has the same record id, so others can refer to it."""
+    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {sha1}').urn}>"
+
+
+def record(kind: str, headers: list[tuple[str, object]], block: bytes) -> bytes:
+    """A record with the given headers; type and length come from here."""
+    own = ("warc-type", "content-length")
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", *(f"{k}: {v}" for k, v in headers if v is not None and k.lower() not in own), f"Content-Length: {len(block)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -67,17 +76,27 @@ class _Reader(io.RawIOBase):
         return n
 
 
-def records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an inflated archive."""
+def lookup(headers: list[tuple[str, str]]) -> dict[str, str]:
+    """Headers by their names in lower case."""
+    return {name.lower(): value for name, value in headers}
+
+
+def payload_of(fields: dict[str, str], block: bytes) -> bytes:
+    """What a block holds behind its HTTP head, if it has one."""
+    return block.partition(b"\r\n\r\n")[2] if fields.get("content-type", "").startswith("application/http") else block
+
+
+def records(chunks: Iterator[bytes]) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
+    """Headers, as written, and block of each record of an inflated archive."""
     stream = io.BufferedReader(_Reader(chunks), CHUNK)
     while version := stream.readline():
         if not version.strip():
             continue
-        headers = {}
+        headers = []
         while (line := stream.readline().rstrip(b"\r\n")):
             name, _, value = line.partition(b":")
-            headers[name.decode().lower()] = value.decode("utf-8", "replace").strip()
-        yield headers, stream.read(int(headers["content-length"]))
+            headers.append((name.decode("utf-8", "replace").strip(), value.decode("utf-8", "replace").strip()))
+        yield headers, stream.read(int(lookup(headers)["content-length"]))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -87,6 +106,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     payload_digest.  The payload is the page's html in UTF-8; a null html is an empty payload.
     """
 
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches):
         uri = out = None
         place = 0
@@ -97,10 +118,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             rows = []
             for page_id, url, html in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "html"))):
                 payload = (html or "").encode("utf-8", "surrogatepass")
-                headers = {"WARC-Target-URI": url and " ".join(url.split()), "WARC-Payload-Digest": f"sha1:{digest(payload)}", "X-Page-Id": page_id,
-                           "X-Payload-Length": len(payload), "Content-Type": "application/http; msgtype=response"}
+                sha1 = digest(payload)
+                headers = [("WARC-Record-ID", record_id(page_id, sha1)), ("WARC-Date", date), ("WARC-Target-URI", "".join((url or "").split()) or "urn:page:unknown"),
+                           ("WARC-Payload-Digest", f"sha1:{sha1}"), ("X-Page-Id", page_id), ("X-Payload-Length", len(payload)),
+                           ("Content-Type", "application/http; msgtype=response")]
                 out.write(engine.compress(record("response", headers, HTTP + payload)))
-                rows.append((uri, place, page_id, len(payload), digest(payload)))
+                rows.append((uri, place, page_id, len(payload), sha1))
                 place += 1
             if rows:
                 names = ["file", "place", "page_id", "payload_bytes", "payload_digest"]
@@ -128,7 +151,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite archives record by record; one row with the new ``file`` for each.
 
     ``archives`` has a row per file: file, and revisits, a list of (place, refers_to) of records
-    to store without their payload.  Next to each new file stands its index, an Arrow stream of
+    to store without their payload.  All headers are kept, also of records of other kinds.  Next to each new file stands its index, an Arrow stream of
     offset, length and page_id of every member.  A task holds one record at a time.
     """
 
@@ -140,15 +163,16 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                 offset, index = 0, []
                 with shared_files.write_stream(new) as out:
                     for place, (headers, block) in enumerate(records(inflated(uri))):
-                        kept = {"WARC-Target-URI": headers.get("warc-target-uri"), "WARC-Payload-Digest": headers.get("warc-payload-digest"),
-                                "X-Page-Id": headers.get("x-page-id"), "X-Payload-Length": headers.get("x-payload-length"), "Content-Type": headers.get("content-type")}
+                        fields = lookup(headers)
+                        kind = fields["warc-type"]
                         if place in refers:
-                            kept |= {"WARC-Profile": PROFILE, "X-Refers-To-Page": refers[place]}
+                            sha1, kind = fields["warc-payload-digest"].removeprefix("sha1:"), "revisit"
+                            headers += [("WARC-Profile", PROFILE), ("WARC-Refers-To", record_id(refers[place], sha1)), ("X-Refers-To-Page", refers[place])]
                             block = block[: block.index(b"\r\n\r\n") + 4]
                         engine = zlib.compressobj(3, wbits=GZIP)
-                        member = engine.compress(record("revisit" if place in refers else headers["warc-type"], kept, block)) + engine.flush()
+                        member = engine.compress(record(kind, headers, block)) + engine.flush()
                         out.write(member)
-                        index.append((offset, len(member), int(headers["x-page-id"]) if "x-page-id" in headers else None))
+                        index.append((offset, len(member), int(fields["x-page-id"]) if "x-page-id" in fields else None))
                         offset += len(member)
                 with shared_files.write_stream(f"{new}.index") as out, pa.ipc.new_stream(out, INDEX) as writer:
                     writer.write_batch(pa.RecordBatch.from_arrays([pa.array([r[i] for r in index], f.type) for i, f in enumerate(INDEX)], schema=INDEX))
@@ -161,8 +185,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """The records of normalised archives, each read by its index entry.
 
     Columns: page_id, payload_bytes, payload_digest, record_type, refers_to, offset, length.
-    Length and digest of a response are taken from the payload itself, those of a revisit from
-    its headers.
+    Length and digest are taken from the payload itself, those of a revisit made by ``normalise``
+    from its headers.  Records that hold no page, such as ``warcinfo``, have no page_id.
     """
 
     def read(batches):
@@ -174,13 +198,14 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     rows = []
                     for offset, length in zip(entries["offset"], entries["length"]):
                         (headers, block), = records(iter([zlib.decompress(file.read_at(length, offset), GZIP)]))
-                        payload = block[block.index(b"\r\n\r\n") + 4 :]
-                        if headers["warc-type"] == "revisit":
-                            size, sha1 = int(headers["x-payload-length"]), headers["warc-payload-digest"].removeprefix("sha1:")
+                        fields = lookup(headers)
+                        if "x-payload-length" in fields and fields["warc-type"] == "revisit":
+                            size, sha1 = int(fields["x-payload-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
                         else:
+                            payload = payload_of(fields, block)
                             size, sha1 = len(payload), digest(payload)
-                        number = lambda name: int(headers[name]) if name in headers else None
-                        rows.append((number("x-page-id"), size, sha1, headers["warc-type"], number("x-refers-to-page"), offset, length))
+                        number = lambda name: int(fields[name]) if name in fields else None
+                        rows.append((number("x-page-id"), size, sha1, fields["warc-type"], number("x-refers-to-page"), offset, length))
                 types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
                 names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "offset", "length"]
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
