@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.batches import texts_of
+from kestrel.llm.columns import piece_of
 
 CHUNK = 1024
 DICTIONARY_BYTES = 112 << 10
@@ -77,7 +78,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int
     """Build both dictionaries and the calibration from labelled documents (``label`` is 1 for good, 0 for bad).
 
     At most ``sample`` documents of each label are used, those with the smallest id hashes, a
-    third of them for the dictionaries.  They are chosen among the labels, so the texts of other
+    third of them for the dictionaries, and 65,536 characters of each.  They are chosen among the labels, so the texts of other
     documents are never moved.  Weights restore the share of good texts among all labels.  Null
     or empty texts and null labels are left out; without both labels every text gets the share
     of good ones.
@@ -88,7 +89,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int
     chosen = F.broadcast(few[0].unionByName(few[1]))  # at most twice the sample
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text <> ''").join(chosen, on="doc_id")
     texts: dict[int, list[str]] = {0: [], 1: []}
-    for r in sorted(found.limit(2 * sample).collect()):
+    for r in sorted(found.limit(2 * sample).select("doc_id", piece_of("text").alias("text"), "label").collect()):
         texts[r["label"]].append(r["text"])
     if not texts[0] or not texts[1]:
         return QualityModel(b"", b"", (0.0, 0.0, 0.0, 0.0, 30.0 if texts[1] else -30.0 if texts[0] else 0.0))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import compression_quality, decontaminate, impact_search, language_crf, packing, passages, sections, simhash_links, token_files, warc, winnowing
+from kestrel.llm.columns import free_name
 from kestrel.session import scratch_path, short_lived_shuffles
 from kestrel.sources import files
 
@@ -105,7 +106,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents the quality model doesn't reject."""
-    return compression_quality.with_score(docs, quality_model(spark, data_dir), "_score").where(F.col("_score") >= GOOD).drop("_score")
+    score = free_name("score", docs.columns)
+    return compression_quality.with_score(docs, quality_model(spark, data_dir), score).where(F.col(score) >= GOOD).drop(score)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

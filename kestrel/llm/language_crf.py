@@ -15,10 +15,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.batches import slices, split_words, texts_of
+from kestrel.llm.columns import piece_of
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
@@ -129,19 +130,20 @@ def fit(labelled: DataFrame, label: str = "lang", sample: int = 600, words: int
     """Learn from texts with a known language (columns text and ``label``).
 
     Each language gives at most ``sample`` different texts, those with the smallest hashes, and each text a
-    run of at most ``words`` words.  Runs are joined end to end and cut into sequences, so
+    run of at most ``words`` words.  One pass over the texts finds them for all languages.  Runs are joined end to end and cut into sequences, so
     languages meet within a sequence and the model sees changes of language.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col(label).cast("string").alias("label")).where("label IS NOT NULL AND text <> ''")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").agg(F.countDistinct(F.xxhash64("text")).alias("count")).collect()}
     languages = sorted(counts)
     texts = []
-    for k, language in enumerate(languages):
-        # Hashes below a bound that twice the sample is expected to meet; only those texts are sorted.
-        bound = min(1.0, (2 * sample + 50) / counts[language]) * (1 << 30)
-        likely = rows.where((F.col("label") == language) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(bound)))
-        taken = likely.select("text").distinct().orderBy(F.pmod(F.xxhash64("text"), F.lit(1 << 30)), "text").limit(sample).collect()
-        texts += [(zlib.crc32(r["text"].encode("utf-8", "surrogatepass")), k, r["text"]) for r in taken]
+    if languages:
+        # Hashes below a bound that twice the sample is expected to meet; only those texts are ordered.
+        hashed = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+        bounds = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, int(min(1.0, (2 * sample + 50) / n) * (1 << 30)))])
+        likely = rows.where(hashed <= bounds[F.col("label")]).distinct().withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(hashed, "text")))
+        taken = likely.where(F.col("rank") <= sample).select("label", piece_of("text").alias("text")).collect()
+        texts = [(zlib.crc32(r["text"].encode("utf-8", "surrogatepass")), languages.index(r["label"]), r["text"]) for r in taken]
     run, truth = [], []
     for order, k, text in sorted(texts):
         parts = text.lower().split()

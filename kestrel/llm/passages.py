@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.batches import gram_codes, slices, texts_of, within_text, word_codes
+from kestrel.llm.columns import free_name
 from kestrel.session import scratch_path, short_lived_shuffles
 
 SEED_WORDS = 5
@@ -345,8 +346,11 @@ def without_passages(docs: DataFrame, passages: DataFrame, text: str = "text", s
     """The documents without the words of their ``passages`` (doc_id, start, end); ``size`` is counted anew where words go.
 
     The earliest document of a passage has none and keeps it.  A document that is nothing but repeats stays with an empty text.
+    Rows that share a doc_id stay whole, as a passage can't tell them apart.
     """
-    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
+    found = free_name("spans", docs.columns)
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(found)).join(shared, on="doc_id", how="left_anti")
 
     @F.udf("string", useArrow=True)
     def rest(value: str | None, spans: list | None) -> str | None:
@@ -360,6 +364,6 @@ def without_passages(docs: DataFrame, passages: DataFrame, text: str = "text", s
             at = max(at, words[end][0] if end < len(words) else len(value))
         return "".join([*out, value[at:]])
 
-    marked = docs.join(spans, on="doc_id", how="left").withColumn(text, rest(text, "_spans"))
-    length = F.when(F.col("_spans").isNull(), F.col(size)).otherwise(F.length(text)).cast(docs.schema[size].dataType)
+    marked = docs.join(spans, on="doc_id", how="left").withColumn(text, rest(text, found))
+    length = F.when(F.col(found).isNull(), F.col(size)).otherwise(F.length(text)).cast(docs.schema[size].dataType)
     return marked.withColumn(size, length).select(*docs.columns)

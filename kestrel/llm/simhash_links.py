@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.batches import texts_of
 from kestrel.operators.graph.components import connected_components
+from kestrel.operators.iterate import cut_lineage
 from kestrel.session import scratch_path
 
 # Generator polynomial of the (23, 12) Golay code: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
@@ -148,7 +149,14 @@ def near_duplicates(docs: DataFrame, words: int = 3, most_bits: int = MOST_BITS)
 def keep_one(docs: DataFrame, words: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
     """The documents without near copies: of each component the one with the smallest doc_id stays.
 
-    Rows that share a doc_id count as one document; rows without a doc_id stay.
+    Rows that share a doc_id are one document; of those that are equal in all columns one stays.
+    Rows without a doc_id stay.
     """
-    dropped = near_duplicates(docs, words, most_bits).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, on="doc_id", how="left_anti").select(*docs.columns)
+    found = near_duplicates(docs, words, most_bits)
+    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    kept = docs.join(dropped, on="doc_id", how="left_anti").select(*docs.columns)
+    repeated = cut_lineage(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, on="doc_id", how="left_semi").select(*docs.columns).distinct()
+    return kept.join(repeated, on="doc_id", how="left_anti").select(*docs.columns).unionByName(once)

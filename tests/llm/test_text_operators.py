@@ -239,7 +239,7 @@ def test_chains_follow_the_order_of_both_texts():
     assert sorted(c.tolist() for c in passages.chains(place, source)) == [[0, 1, 3, 4], [2]]
 
 
-def test_leaks_of_edited_items(spark):
+def test_leaks_of_edited_items(spark, monkeypatch):
     rng = random.Random(6)
     items = [sentence(rng, 40, 10**6) for _ in range(3)] + ["too short", None, ""]
     edited = items[1].split()
@@ -248,11 +248,12 @@ def test_leaks_of_edited_items(spark):
     texts = [sentence(rng, 50), f"{sentence(rng, 50)} {items[0].upper()} end", f"{sentence(rng, 9)} {' '.join(edited)}", None, "", "too short"]
     docs = table(spark, texts)
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    for block_bytes in (1 << 20, 300):
-        found = {(r.doc_id, r.item_id): r for r in decontaminate.find_leaks(docs, benchmark, block_bytes=block_bytes).collect()}
-        assert set(found) == {(1, 0), (2, 1)}
+    for bits in (1 << 26, 64):  # a filter this small lets everything pass
+        monkeypatch.setattr(decontaminate, "FILTER_BITS", bits)
+        found = {(r.doc_id, r.item_id): r for r in decontaminate.find_leaks(docs, benchmark).collect()}
+        assert set(found) == {(1, 0), (2, 1), (5, 3)}
         assert (found[1, 0].start, found[1, 0].end, found[1, 0].score) == (50, 90, 1.0)
-    assert [r.doc_id for r in decontaminate.without_leaks(docs, benchmark).orderBy("doc_id").collect()] == [0, 3, 4, 5]
+    assert [r.doc_id for r in decontaminate.without_leaks(docs, benchmark).orderBy("doc_id").collect()] == [0, 3, 4]
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
@@ -267,6 +268,32 @@ def test_leaks_with_every_eighth_word_changed(spark, exact_copy):
     assert set(found) == ({0, 2} if exact_copy else {0}) and found[0] > 0.8
 
 
+def test_leaks_equal_whole_alignments(spark):
+    """Every text whose best alignment reaches the limit is found once, also with words inserted in the middle."""
+    rng = random.Random(21)
+    items = [sentence(rng, 40, 10**6) for _ in range(3)]
+    stock = " ".join(items[0].split()[:7])
+    texts = []
+    for added in range(0, 40, 2):
+        words = items[added % 3].split()
+        texts.append(" ".join([*sentence(rng, 60).split(), *words[:20], *sentence(rng, added).split(), *words[20:], *sentence(rng, 60).split()]))
+    texts += [" ".join(["changed" if rng.random() < share else w for w in items[1].split()] + sentence(rng, 30).split()) for share in (0.05, 0.1, 0.15, 0.2, 0.3) for _ in range(4)]
+    texts += [f"{stock} {sentence(rng, 40)} {stock} {items[0]} {sentence(rng, 30)} {items[0]} {stock}", f"{stock} {sentence(rng, 90)}"]
+    encode = lambda t: batches.word_codes(pa.array([t]))[0]
+    expected = {}
+    for i, text in enumerate(texts):
+        for k, item in enumerate(items):
+            score = decontaminate.align(encode(item), encode(text))[0] / 80
+            seeds = np.isin(batches.gram_codes(encode(item), 5), batches.gram_codes(encode(text), 5)).any()
+            if score >= 0.6 and seeds:
+                expected[i, k] = [score] * (2 if i == len(texts) - 2 else 1)
+    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0])], "item_id long, text string")
+    found = {}
+    for r in decontaminate.find_leaks(table(spark, texts).union(table(spark, texts[:3])), benchmark).collect():
+        found.setdefault((r.doc_id, r.item_id), []).append(r.score)
+    assert found == expected and len(expected) > 25
+
+
 def test_forward_backward_equals_enumeration():
     from itertools import product
 
