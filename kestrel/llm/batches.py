@@ -7,15 +7,29 @@ size, and turn words into 64-bit codes while hashing each distinct word of a sli
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
 
 
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = 2000):
+    """Within the block, Python tasks get fewer rows at once: for long texts beside other large state."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def texts_of(column: pa.Array) -> pa.Array:
     """The text column with nulls as empty texts, copied out of its batch.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.batches import SLICE_BYTES, slices, texts_of
+from kestrel.llm.batches import short_batches, slices, texts_of
 from kestrel.llm.tokens import encoder, with_end
 from kestrel.session import scratch_path
 
@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096)
 
     def cut(batches):
         for batch in batches:
-            for part in slices(batch, size=2 * SLICE_BYTES):
+            for part in slices(batch):
                 ids, bounds = with_end(*encoder(tokenizer).encode(texts_of(part["text"])), end_id)
                 n = np.diff(bounds)
                 pieces = -(-n // length)
@@ -113,5 +113,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     sequence's pieces, joined in the order of ``offset``, are the sequence.
     """
     path = scratch_path(docs.sparkSession, "pieces")
-    cut_pieces(docs, tokenizer, end_id, length).withColumn("ids_crc32", F.crc32("ids")).write.option("compression", "zstd").parquet(path)
+    with short_batches(docs.sparkSession):
+        cut_pieces(docs, tokenizer, end_id, length).withColumn("ids_crc32", F.crc32("ids")).write.option("compression", "zstd").parquet(path)
     return pack_pieces(docs.sparkSession.read.parquet(path), length).drop("ids_crc32")
