@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.batches import texts_of
+from kestrel.llm.batches import slices, texts_of
 from kestrel.llm.columns import piece_of
 
 CHUNK = 1024
@@ -126,7 +126,8 @@ def with_score(docs: DataFrame, model: QualityModel, name: str = "score") -> Dat
     def scored(batches):
         scorer = model.scorer()
         for batch in batches:
-            scores = pa.array([scorer.score(t.as_py()) for t in texts_of(batch["text"])], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*rest, name])
+            for part in slices(batch):
+                scores = pa.array([scorer.score(t.as_py()) for t in texts_of(part["text"])], pa.float64())
+                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*rest, name])
 
     return docs.select(*rest).mapInArrow(scored, schema)
