@@ -36,13 +36,16 @@ def oriented(und: DataFrame) -> DataFrame:
 
 
 def triangles(und: DataFrame) -> DataFrame:
-    """Every triangle once, as (x, y, z) in orientation order."""
+    """Every triangle once, as (x, y, z) in orientation order.
+
+    Two later neighbours of x are paired in one order only; the edge between them tells which comes first.
+    """
     o = oriented(und)
-    w1 = o.select(F.col("u").alias("x"), F.col("v").alias("y"))
-    w2 = o.select(F.col("u").alias("x"), F.col("v").alias("z"))
-    wedges = w1.join(w2, on="x").where(F.col("y") != F.col("z"))
-    close = o.select(F.col("u").alias("y"), F.col("v").alias("z"))
-    return wedges.join(close, on=["y", "z"]).select("x", "y", "z")
+    low = o.select(F.col("u").alias("x"), F.col("v").alias("low"))
+    high = o.select(F.col("u").alias("x"), F.col("v").alias("high"))
+    wedges = low.join(high, on="x").where(F.col("low") < F.col("high"))
+    close = o.select(F.least("u", "v").alias("low"), F.greatest("u", "v").alias("high"), F.col("u").alias("y"), F.col("v").alias("z"))
+    return wedges.join(close, on=["low", "high"]).select("x", "y", "z")
 
 
 def vertex_triangles(tri: DataFrame, vertices: DataFrame | None = None) -> DataFrame:

@@ -145,6 +145,21 @@ def dense_index(df: DataFrame, column: str, name: str = "idx") -> DataFrame:
     )
 
 
+def pairs_within(left: DataFrame, right: DataFrame, key: str, block: int = 2000) -> DataFrame:
+    """Inner join of two forms of the same rows on ``key``, where no task gets all pairs of a frequent key.
+
+    The rows of a key with more than ``block`` of them are cut into blocks by hash, and each pair
+    of blocks is joined on its own.  Other keys stay whole.
+    """
+    cuts = left.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_cuts")).where(F.col("_cuts") > 1)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        rows = side.withColumn("_hash", F.xxhash64(*side.columns)).join(cuts, on=key, how="left").withColumn("_cuts", F.coalesce("_cuts", F.lit(1)))
+        return rows.select(*side.columns, F.pmod("_hash", "_cuts").cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col("_cuts") - 1)).alias(other))
+
+    return dealt(left, "_i", "_j").join(dealt(right, "_j", "_i"), on=[key, "_i", "_j"]).drop("_i", "_j")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` holds at most ``max_rows`` rows.
 

@@ -8,12 +8,12 @@ nothing.  It is built once per job from ``call_links`` and ``subscribers``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import hash_fold, hash_uniform
 from kestrel.operators import relational
-from kestrel.operators.graph import build, centrality, cliques, components, paths, structure
+from kestrel.operators.graph import build, centrality, cliques, components, paths, relabel, structure
 from kestrel.operators.iterate import cut_lineage
 from kestrel.operators.metrics import roc_auc, top_decile_lift
 from kestrel.sources import read_table
@@ -70,9 +70,7 @@ def relational_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def second_order(spark: SparkSession, data_dir: str) -> DataFrame:
     v, und = call_graph(spark, data_dir)
-    both = build.both_directions(und)
-    walk = both.select(F.col("src").alias("v"), F.col("dst").alias("u")).join(
-        both.select(F.col("src").alias("u"), F.col("dst").alias("w")), on="u").where(F.col("v") != F.col("w")).select("v", "w").distinct()
+    walk = paths.two_step_walks(build.both_directions(und)).where(F.col("v") != F.col("w")).distinct()
     lab = v.select(F.col("id").alias("w"), "churn")
     c = walk.join(lab, on="w").groupBy(F.col("v").alias("id")).agg(
         F.count_if(F.col("churn") == 1).alias("churn2"), F.count_if(F.col("churn") == 0).alias("stay2"))
@@ -212,37 +210,19 @@ def communities_walk(spark: SparkSession, data_dir: str, k: int = 8, seed: int =
 def assortativity_test(spark: SparkSession, data_dir: str, reps: int = 1000, seed: int = 42) -> DataFrame:
     """Observed churn assortativity against ``reps`` random permutations of churn over subscribers.
 
-    For 0/1 labels the edge Pearson r needs only m11 (edges with both ends labelled) and
-    the degree sum S of labelled vertices: with x = S / 2m and y = 2 * m11 / 2m,
-    r = (y - x^2) / (x - x^2).  A permutation keeps the number of churners n1: in each
-    replicate the n1 vertices with the smallest hash-uniform are labelled.
+    For 0/1 labels the edge Pearson r needs only the edges with two labelled ends and the number
+    of labelled ends: with x = ends / 2m and y = 2 * both / 2m, r = (y - x^2) / (x - x^2).
     """
     v, und = call_graph(spark, data_dir)
+    und = cut_lineage(und)
     m = und.count()
-    deg = structure.undirected_degree(und, v.select("id"))
-    n1 = v.agg(F.sum("churn")).first()[0] or 0
-
-    def r_from(m11, s):
-        x = s / F.lit(2.0 * m)
-        y = 2 * m11 / F.lit(2.0 * m)
-        return F.try_divide(y - x * x, x - x * x)
-
-    obs_lab = v.select("id", F.col("churn").alias("l"))
-    ob = _labelled_pairs(obs_lab.withColumnRenamed("l", "x").select("id", "x"), und, "x").agg(
-        F.count_if((F.col("xa") == 1) & (F.col("xb") == 1)).alias("m11"))
-    s_obs = deg.join(obs_lab, on="id").agg(F.sum(F.col("degree") * F.col("l")).alias("s"))
-    observed = ob.crossJoin(s_obs).select(r_from(F.col("m11"), F.col("s")).alias("observed"))
-
-    reps_df = spark.range(reps).select(F.col("id").cast("int").alias("rep"))
-    u = reps_df.crossJoin(v.select("id")).withColumn("u", hash_uniform(seed, "rep", "id"))
-    w = Window.partitionBy("rep").orderBy("u", "id")
-    lab = cut_lineage(u.withColumn("l", (F.row_number().over(w) <= n1).cast("int")).select("rep", "id", "l"))
-    la = lab.where(F.col("l") == 1).select("rep", F.col("id").alias("a"))
-    lb = lab.where(F.col("l") == 1).select("rep", F.col("id").alias("b"))
-    m11 = und.join(la, on="a").join(lb, on=["rep", "b"]).groupBy("rep").agg(F.count(F.lit(1)).alias("m11"))
-    s = lab.join(deg, on="id").groupBy("rep").agg(F.sum(F.col("degree") * F.col("l")).alias("s"))
-    null = reps_df.join(m11, on="rep", how="left").fillna(0, subset=["m11"]).join(s, on="rep").select(
-        "rep", r_from(F.col("m11"), F.col("s")).alias("r"))
+    churners = v.where(F.col("churn") == 1).select("id").distinct().count()
+    x, y = F.col("ends") / F.lit(2.0 * m), 2 * F.col("both") / F.lit(2.0 * m)
+    r = F.try_divide(y - x * x, x - x * x)
+    a, b = F.col("xa") == 1, F.col("xb") == 1
+    observed = _labelled_pairs(v, und, "churn").agg(F.count_if(a & b).alias("both"), (F.count_if(a) + F.count_if(b)).alias("ends")).select(r.alias("observed"))
+    null = relabel.relabelled_edges(und, v, churners, reps, seed).select(r.alias("r"))
+    # One row each.
     return null.crossJoin(F.broadcast(observed)).agg(
         F.first("observed").alias("observed"),
         F.percentile("r", 0.025).alias("null_lo"), F.percentile("r", 0.975).alias("null_hi"),

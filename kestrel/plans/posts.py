@@ -123,7 +123,8 @@ def batch_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row ids for two load batches; the second continues above the first batch's maximum."""
     p = load(spark, data_dir)
     cut = F.lit(BATCH_CUT).cast("timestamp_ntz")
-    b1 = relational.with_row_ids(p.where(F.col("posted_at") < cut).select("post_id"))
+    # Stored, so that the maximum and the output speak of the same ids.
+    b1 = cut_lineage(relational.with_row_ids(p.where(F.col("posted_at") < cut).select("post_id")))
     top = b1.agg(F.max("row_id").alias("_top"))
     b2 = relational.with_row_ids(p.where(~(F.col("posted_at") < cut)).select("post_id"))
     b2 = b2.crossJoin(F.broadcast(top)).select(
