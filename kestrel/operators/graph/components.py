@@ -43,44 +43,64 @@ def greedy_modularity(und: DataFrame, vertices: DataFrame) -> DataFrame:
     """(id, community): agglomerate communities while a merge of two joined ones raises modularity.
 
     Each round computes, for every pair of communities joined by an edge, the gain
-    dQ = 2 * (e_ij / 2m - a_i * a_j) with a_i = degree sum / 2m, lets every community pick
-    its best positive partner, and merges the pairs that picked each other (a matching, so
-    merges never conflict).  Rounds stop when no joined pair has a positive gain, which is
-    exactly the greedy stopping rule.  Merged communities are joined by an edge, so every
-    community stays connected.  Labels are the smallest member id.
+    dQ = 2 * (e_ij / 2m - a_i * a_j) with a_i = degree sum / 2m, and lets every community pick its
+    best positive partner.  Many communities may merge into one in a round (see ``_merges``), and
+    merged communities become the vertices of a smaller graph, so rounds are few and get cheaper.
+    Rounds stop when no joined pair has a positive gain, which is exactly the greedy stopping rule.
+    Merged communities are joined by an edge, so every community stays connected.  Labels are the
+    smallest member id.
     """
-    m = und.count()
-    if m == 0:
-        return vertices.select("id", F.col("id").alias("community"))
-    deg = both_directions(und).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("k"))
-    memb = cut_lineage(vertices.select("id").join(deg, on="id", how="left").fillna(0, subset=["k"]).select(
-        "id", F.col("id").alias("community"), "k"))
-    two_m = float(2 * m)
-    while True:
-        ca = memb.select(F.col("id").alias("a"), F.col("community").alias("ca"))
-        cb = memb.select(F.col("id").alias("b"), F.col("community").alias("cb"))
-        ce = und.join(ca, on="a").join(cb, on="b").where(F.col("ca") != F.col("cb")).select(
-            F.least("ca", "cb").alias("i"), F.greatest("ca", "cb").alias("j")).groupBy("i", "j").agg(
-            F.count(F.lit(1)).alias("eij"))
-        tot = memb.groupBy("community").agg((F.sum("k") / two_m).alias("a_"))
-        ti = tot.select(F.col("community").alias("i"), F.col("a_").alias("ai"))
-        tj = tot.select(F.col("community").alias("j"), F.col("a_").alias("aj"))
-        gains = ce.join(ti, on="i").join(tj, on="j").select(
-            "i", "j", (2 * (F.col("eij") / two_m - F.col("ai") * F.col("aj"))).alias("dq")).where(F.col("dq") > 1e-12)
-        both = gains.select(F.col("i").alias("c"), F.col("j").alias("o"), "dq").unionByName(
-            gains.select(F.col("j").alias("c"), F.col("i").alias("o"), "dq"))
-        # Best partner: largest gain, ties to the smaller id (negated so max_by picks it).
-        best = both.groupBy("c").agg(F.max(F.struct("dq", (-F.col("o")).alias("no"))).alias("b")).select(
-            "c", (-F.col("b.no")).alias("o"))
-        best = cut_lineage(best)
-        mutual = best.alias("x").join(best.alias("y"), (F.col("x.c") == F.col("y.o")) & (F.col("x.o") == F.col("y.c"))).select(
-            F.col("x.c").alias("c"), F.least(F.col("x.c"), F.col("x.o")).alias("new"))
-        if mutual.isEmpty():
+    links = cut_lineage(both_directions(und).withColumn("w", F.lit(1.0)))
+    total = float(links.count())
+    groups = links.groupBy(F.col("src").alias("id")).agg(F.sum("w").alias("k"))
+    levels = []
+    while total:
+        groups = cut_lineage(groups)
+        merges = cut_lineage(_merges(links, groups, total))
+        if merges.isEmpty():
             break
-        memb = memb.join(mutual.withColumnRenamed("c", "community"), on="community", how="left").select(
-            "id", F.coalesce("new", "community").alias("community"), "k")
-        memb = cut_lineage(memb)
-    return memb.select("id", "community")
+        names = cut_lineage(groups.join(merges, on="id", how="left").select("id", "k", F.coalesce("to", "id").alias("into")))
+        levels.append(names.select("id", "into"))
+        groups = names.groupBy(F.col("into").alias("id")).agg(F.sum("k").alias("k"))
+        end = lambda name: names.select(F.col("id").alias(name), F.col("into").alias(f"{name}_c"))
+        links = cut_lineage(links.join(end("src"), on="src").join(end("dst"), on="dst").where("src_c != dst_c").groupBy(
+            F.col("src_c").alias("src"), F.col("dst_c").alias("dst")).agg(F.sum("w").alias("w")))
+    if not levels:
+        return vertices.select("id", F.col("id").alias("community"))
+    # From the last level back, so that each join is as small as the level it names.
+    found = levels.pop()
+    while levels:
+        found = cut_lineage(levels.pop().join(found.select(F.col("id").alias("into"), F.col("into").alias("last")), on="into").select("id", F.col("last").alias("into")))
+    labels = found.groupBy("into").agg(F.min("id").alias("community"))
+    return vertices.select("id").join(found.join(labels, on="into").select("id", "community"), on="id", how="left").select(
+        "id", F.coalesce("community", "id").alias("community"))
+
+
+def _merges(links: DataFrame, groups: DataFrame, total: float) -> DataFrame:
+    """(id, to): communities that merge into their best partner, so that all merges together raise modularity.
+
+    A community takes others if more gain points to it than it would gain itself, and gives itself
+    away otherwise.  Those merging into the same one lower each other's gain by the product of their
+    degrees; where that is too much, only the best of them goes.  Some merge is left as long as any
+    pair gains.
+    """
+    size = lambda name: groups.select(F.col("id").alias(name), F.col("k").alias(f"k_{name}"))
+    gain = 2 * (F.col("w") / total - F.col("k_src") * F.col("k_dst") / (total * total))
+    pairs = links.join(size("src"), on="src").join(size("dst"), on="dst").select("src", "dst", F.col("k_src").alias("k"), gain.alias("gain"))
+    best = cut_lineage(pairs.where(F.col("gain") > 1e-12).groupBy(F.col("src").alias("id")).agg(
+        F.max_by(F.struct("dst", "k", "gain"), F.struct("gain", F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")))).alias("m")).select(
+        "id", F.col("m.dst").alias("to"), "m.k", "m.gain"))
+    offered = best.groupBy(F.col("to").alias("id")).agg(F.sum("gain").alias("offered"))
+    takes = (F.col("offered") > F.col("gain")) | ((F.col("offered") == F.col("gain")) & (F.col("id") < F.col("to")))
+    role = best.join(offered, on="id", how="left").select("id", "to", "k", "gain", F.coalesce(takes, F.lit(False)).alias("takes"))
+    # A community that gains nothing itself can't be picked: the gain of a pair is the same from both ends.
+    able = role.where("NOT takes").drop("takes").join(role.where("takes").select(F.col("id").alias("to")), on="to")
+    crowd = able.groupBy("to").agg(F.sum("k").alias("k_in"))
+    rank = F.struct("together", "gain", "id")
+    rated = able.join(crowd, on="to").select(
+        "id", "to", "gain", (F.col("gain") - F.col("k") * (F.col("k_in") - F.col("k")) / (total * total) > 0).alias("together"))
+    first = rated.groupBy("to").agg(F.max(rank).alias("first"))
+    return rated.join(first, on="to").where(F.col("together") | (F.col("first") == rank)).select("id", "to")
 
 
 def edge_betweenness_split(und: DataFrame, vertices: DataFrame, batch_share: float = 0.05) -> DataFrame:
