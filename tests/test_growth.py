@@ -30,3 +30,10 @@ def test_many_communities_merge_into_one_in_a_round(spark, cuts):
     assert all(found[hub] == found[leaf] for hub, leaf in pairs[:-2])
     assert len({found[hub] for hub in (1, 2, 3)}) == 3
     assert len(cuts) < 30
+
+
+def test_pagerank_takes_few_rounds(spark, cuts):
+    und = spark.createDataFrame([(i, (i * i + 1) % 31) for i in range(31) if i != (i * i + 1) % 31], "a long, b long").distinct()
+    ranks = centrality.pagerank(build.both_directions(und), build.endpoint_vertices(und, "a", "b"), tol=1e-12)
+    assert sum(r["pagerank"] for r in ranks.collect()) == pytest.approx(1)
+    assert len(cuts) < 12
