@@ -32,6 +32,15 @@ def test_many_communities_merge_into_one_in_a_round(spark, cuts):
     assert len(cuts) < 30
 
 
+def test_eigenvector_of_a_path_takes_few_rounds(spark, cuts):
+    n = 20
+    und = spark.createDataFrame([(i, i + 1) for i in range(1, n)], "a long, b long")
+    got = dict(map(tuple, centrality.eigenvector(build.both_directions(und), build.endpoint_vertices(und, "a", "b")).collect()))
+    most = math.sin(math.pi * (n // 2) / (n + 1))
+    assert all(got[i] == pytest.approx(math.sin(math.pi * i / (n + 1)) / most, abs=1e-8) for i in got)
+    assert len(cuts) < 40
+
+
 def test_pagerank_takes_few_rounds(spark, cuts):
     und = spark.createDataFrame([(i, (i * i + 1) % 31) for i in range(31) if i != (i * i + 1) % 31], "a long, b long").distinct()
     ranks = centrality.pagerank(build.both_directions(und), build.endpoint_vertices(und, "a", "b"), tol=1e-12)
