@@ -23,8 +23,10 @@ def daily_from_log(log: DataFrame) -> DataFrame:
         F.avg("dep_delay").alias("mean_dep_delay"))
 
 
-def start(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str, files_per_batch: int = 1):
-    stream = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def start(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str, files_per_batch: int | None = None):
+    """Take in what has arrived at ``source``: as one batch, or as one for every ``files_per_batch`` files."""
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    stream = (spark.readStream.schema(FEED_SCHEMA).options(**limit).parquet(source)
               .withColumn("flight_month", F.format_string("%04d-%02d", "year", "month")))
     # Late rows reopen their month; a month is the unit recomputed and rewritten.
     return run_rollup(stream, "flight_month", state_dir, checkpoint_dir, daily_from_log)

@@ -28,14 +28,15 @@ def run_rollup(stream: DataFrame, period: str, state_dir: str, checkpoint_dir: s
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("_batch", F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rows of a period go together, so that files grow in number with periods, not with tasks times periods.
+        (rows.hint("rebalance", period).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(period, "_batch").parquet(log_dir))
         # The periods of one batch are bounded by how late rows may arrive.
         touched = [r[0] for r in batch.select(period).distinct().collect()]
         if not touched:
             return
         log = spark.read.parquet(log_dir).where(F.col(period).isin(touched)).drop("_batch")
-        (recompute(log).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (recompute(log).hint("rebalance", period).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(period).parquet(out_dir))
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)

@@ -46,3 +46,13 @@ def test_pagerank_takes_few_rounds(spark, cuts):
     ranks = centrality.pagerank(build.both_directions(und), build.endpoint_vertices(und, "a", "b"), tol=1e-12)
     assert sum(r["pagerank"] for r in ranks.collect()) == pytest.approx(1)
     assert len(cuts) < 12
+
+
+def test_waiting_files_are_one_batch(spark, tmp_path):
+    import os
+
+    feed = raw_feed(spark, f"{os.environ['TEST_DATA_DIR']}/{SMALLEST}").select(*FEED_SCHEMA.names)
+    feed.repartition(3).write.parquet(str(tmp_path / "feed"))
+    query = flights_daily.start(spark, str(tmp_path / "feed"), str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert {r["_batch"] for r in spark.read.parquet(str(tmp_path / "state" / "log")).select("_batch").distinct().collect()} == {0}
