@@ -28,8 +28,10 @@ def hourly_from_log(log: DataFrame) -> DataFrame:
         F.count_distinct("screen_name").alias("n_authors"))
 
 
-def start(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str, files_per_batch: int = 1):
-    stream = (spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def start(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str, files_per_batch: int | None = None):
+    """Take in what has arrived at ``source``: as one batch, or as one for every ``files_per_batch`` files."""
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    stream = (spark.readStream.schema(POST_SCHEMA).options(**limit).parquet(source)
               .withColumn("post_day", F.to_date("posted_at")))
     return run_rollup(stream, "post_day", state_dir, checkpoint_dir, hourly_from_log)
 
