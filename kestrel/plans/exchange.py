@@ -19,14 +19,16 @@ from kestrel.sources import discovery, read_csv, read_json, read_table, read_tex
 from kestrel.streaming.posts_hourly import POST_SCHEMA
 
 
-def flights_csv_roundtrip(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+def flights_csv_roundtrip(spark: SparkSession, data_dir: str, rows_per_part: int = 500_000) -> DataFrame:
     """The flight feed as gzip CSV parts with a header, read back as one typed table.
 
     Text measures keep their 'NA' token as text: the CSV reader is told no null token, and
-    empty fields come back as NULL.
+    empty fields come back as NULL.  One task has to read a whole gzip file, so their number grows
+    with the feed.
     """
     path = scratch_path(spark, "flights_csv")
-    feed = raw_feed(spark, data_dir).repartition(parts)
+    feed = raw_feed(spark, data_dir)
+    feed = feed.repartition(max(4, -(-feed.count() // rows_per_part)))
     feed.write.mode("overwrite").option("header", True).option("compression", "gzip").option(
         "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
     back = (spark.read.schema(FEED_SCHEMA).option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")

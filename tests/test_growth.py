@@ -56,3 +56,13 @@ def test_waiting_files_are_one_batch(spark, tmp_path):
     query = flights_daily.start(spark, str(tmp_path / "feed"), str(tmp_path / "state"), str(tmp_path / "checkpoint"))
     query.awaitTermination()
     assert {r["_batch"] for r in spark.read.parquet(str(tmp_path / "state" / "log")).select("_batch").distinct().collect()} == {0}
+
+
+def test_csv_parts_grow_in_number_not_in_size(spark):
+    import os
+
+    folder = f"{os.environ['TEST_DATA_DIR']}/{SMALLEST}"
+    rows = raw_feed(spark, folder).count()
+    back = exchange.flights_csv_roundtrip(spark, folder, rows_per_part=rows // 7)
+    assert len(back.inputFiles()) >= 7
+    assert back.count() == rows
