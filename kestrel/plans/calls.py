@@ -201,6 +201,8 @@ def communities_walk(spark: SparkSession, data_dir: str, k: int = 8, seed: int =
     from pyspark.ml.clustering import PowerIterationClustering
 
     v, und = call_graph(spark, data_dir)
+    # The clustering keeps the partitions of its input, and a short table of calls has one or two.
+    und = cut_lineage(und.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a"))
     pic = PowerIterationClustering(k=k, maxIter=30, initMode="degree", srcCol="a", dstCol="b", weightCol="w")
     assign = pic.assignClusters(und.withColumn("w", F.lit(1.0)))
     return v.select(F.col("id").alias("customer_id")).join(
