@@ -19,6 +19,10 @@ from kestrel.operators.metrics import roc_auc, top_decile_lift
 from kestrel.sources import read_table
 
 
+# Fewer calls aren't worth a task of their own in the rounds of a clustering.
+CALLS_PER_TASK = 20_000
+
+
 def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 
@@ -201,8 +205,11 @@ def communities_walk(spark: SparkSession, data_dir: str, k: int = 8, seed: int =
     from pyspark.ml.clustering import PowerIterationClustering
 
     v, und = call_graph(spark, data_dir)
-    # The clustering keeps the partitions of its input, and a short table of calls has one or two.
-    und = cut_lineage(und.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a"))
+    und = cut_lineage(und)
+    # The clustering keeps the partitions of its input, and a table of calls is so short that it has one or two.
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), und.count() // CALLS_PER_TASK)
+    if tasks > 1:
+        und = cut_lineage(und.repartition(tasks, "a"))
     pic = PowerIterationClustering(k=k, maxIter=30, initMode="degree", srcCol="a", dstCol="b", weightCol="w")
     assign = pic.assignClusters(und.withColumn("w", F.lit(1.0)))
     return v.select(F.col("id").alias("customer_id")).join(
