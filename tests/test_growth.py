@@ -48,6 +48,22 @@ def test_pagerank_takes_few_rounds(spark, cuts):
     assert len(cuts) < 12
 
 
+def test_rounds_move_only_the_newest_columns(spark, monkeypatch):
+    widths, plain = [], centrality._propagate
+
+    def counted(state, *rest):
+        widths.append(len(state.columns))
+        return plain(state, *rest)
+
+    monkeypatch.setattr(centrality, "_propagate", counted)
+    und = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (2, 4), (5, 6)], "a long, b long")
+    v, both = build.endpoint_vertices(und, "a", "b"), build.both_directions(und)
+    reset = spark.createDataFrame([(1, 1.0)], "id long, weight double")
+    ranks = centrality.pagerank_many(both, v, {"even": None, "near": reset}).collect()
+    assert sum(r["even"] for r in ranks) == pytest.approx(1) and sum(r["near"] for r in ranks) == pytest.approx(1)
+    assert widths and max(widths) == 3  # the id and one value for each vector
+
+
 def test_waiting_files_are_one_batch(spark, tmp_path):
     import os
 
