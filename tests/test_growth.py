@@ -3,9 +3,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators.graph import build, centrality, components
-from kestrel.plans import exchange
+from kestrel.plans import calls, exchange
 from kestrel.streaming import flights_daily
 from kestrel.plans.flights import FEED_SCHEMA, raw_feed
 
@@ -64,6 +65,19 @@ def test_rounds_move_only_the_newest_columns(spark, monkeypatch):
     assert widths and max(widths) == 3  # the id and one value for each vector
 
 
+def test_features_share_one_call_graph(spark, tmp_path, monkeypatch):
+    people = [(1, 0, 1, "a"), (2, 1, None, "a"), (3, 0, 0, "b"), (4, 1, None, "b")]
+    spark.createDataFrame(people, "customer_id long, churn int, future int, plan string").write.parquet(str(tmp_path / "subscribers.parquet"))
+    spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "from_id long, to_id long").write.parquet(str(tmp_path / "call_links.parquet"))
+    built, plain = [], calls.call_graph
+    monkeypatch.setattr(calls, "call_graph", lambda *a: built.append(1) or plain(*a))
+    # Ranks have tests of their own.
+    monkeypatch.setattr(centrality, "pagerank_many", lambda both, v, restarts, damping: v.select("id", *[F.lit(0.25).alias(n) for n in restarts]))
+    rows = {r["customer_id"]: (r["degree"], r["triangles"], r["churn_neighbors"], r["churn2"]) for r in calls.feature_table(spark, str(tmp_path)).collect()}
+    assert rows == {1: (2, 1, 1, 2), 3: (3, 1, 2, 1)}
+    assert len(built) == 1
+
+
 def test_waiting_files_are_one_batch(spark, tmp_path):
     import os
 
