@@ -78,6 +78,18 @@ def test_features_share_one_call_graph(spark, tmp_path, monkeypatch):
     assert len(built) == 1
 
 
+def test_models_score_held_out_customers_once(spark, monkeypatch):
+    features = calls.STRUCTURAL + calls.RELATIONAL
+    rows = spark.range(400).select(F.col("id").alias("customer_id"), *[(F.xxhash64("id", F.lit(c)) % 100 / 100.0).alias(c) for c in features])
+    rows = rows.withColumn("future", (F.col("churn_share") + F.col("degree") > 0.5).cast("int"))
+    monkeypatch.setattr(calls, "feature_table", lambda *_: rows)
+    plans, plain = [], calls.roc_auc
+    monkeypatch.setattr(calls, "roc_auc", lambda df, *a: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or plain(df, *a))
+    auc = {r["model"]: r["auc"] for r in calls.churn_model(spark, "").collect()}
+    assert auc["all"] > 0.9
+    assert len(plans) == 4 and not any("UDF" in p for p in plans)  # scores are read, not computed again
+
+
 def test_waiting_files_are_one_batch(spark, tmp_path):
     import os
 
