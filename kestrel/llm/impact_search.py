@@ -27,8 +27,11 @@ LEVELS = 128
 QUERIES_AT_ONCE = 256
 # Shares of a block's postings after which the vectors that can still belong to a result are counted.
 ROUNDS = np.arange(1, 8) / 8
-# Sums of doubles are exact below this.
+# Sums of doubles are exact below this, and sums of single floats below the other.
 EXACT = 1 << 53
+EXACT_SINGLE = 1 << 24
+# For each result wanted, so many of the most promising vectors are scored to raise the bar.
+PROBES = 32
 
 
 class Block:
@@ -38,6 +41,8 @@ class Block:
 
     def __init__(self, *parts: np.ndarray):
         self.ids, self.vectors, self.places, self.starts, self.dim, self.low, self.high = parts
+        self.singles = self.vectors.astype(np.float32)
+        self.largest = np.maximum(self.vectors.max(axis=0).astype(np.float64), -self.vectors.min(axis=0).astype(np.float64))
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Block:
@@ -49,16 +54,15 @@ class Block:
         used, starts = np.unique(key[order], return_index=True)
         dim = used // LEVELS
         low = least[dim] + used % LEVELS * width[dim]
-        return cls(ids, vectors, order % n, np.append(starts, n * dims), dim, low, low + width[dim] - 1)
+        return cls(ids, vectors, (order % n).astype(np.uint16), np.append(starts, n * dims), dim, low, low + width[dim] - 1)
 
     def write(self, folder: str) -> str:
-        """Store the block in a new file and return its URI; places take two bytes each."""
+        """Store the block in a new file and return its URI."""
         uri = shared_files.new_file(folder, ".postings")
         with shared_files.write_stream(uri) as out:
             for name in self.PARTS:
-                part = getattr(self, name)
                 data = io.BytesIO()
-                np.save(data, part.astype(np.uint16) if name == "places" else part)
+                np.save(data, getattr(self, name))
                 out.write(data.getvalue())
         return uri
 
@@ -66,7 +70,13 @@ class Block:
     def read(cls, uri: str) -> Block:
         with shared_files.read_stream(uri) as stream:
             data = io.BytesIO(stream.read())
-        return cls(*[np.load(data).astype(np.int64) for _ in cls.PARTS])
+        return cls(*[np.load(data) for _ in cls.PARTS])
+
+    def scores(self, places: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products; single floats multiply several times faster and serve where no sum is too large for them."""
+        if np.abs(query.astype(np.float64)) @ self.largest < EXACT_SINGLE:
+            return (self.singles[places] @ query.astype(np.float32)).astype(np.int64)
+        return self.vectors[places] @ query
 
     def search(self, query: np.ndarray, own: int, k: int, bar: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of all vectors that can be among the ``k`` best and reach ``bar``; ``own`` is left out."""
@@ -86,14 +96,16 @@ class Block:
             sums += np.bincount(places, np.repeat((impact[at:stop] + one).astype(np.float64), sizes[at:stop]), n)
             at = stop
             seen = np.rint(sums / one)
-            most = sums - seen * one + (dims - seen) * float(impact[stop])
+            known = sums - seen * one
+            most = known + (dims - seen) * float(impact[stop])
             if n > k:
                 # The result can't fall below the k-th score of the vectors that look best so far.
-                some = np.argpartition(most, n - k - 1)[n - k - 1 :]
+                rest = max(0, n - PROBES * k)
+                some = np.argpartition(known, rest)[rest:]
                 some = some[np.unique(self.ids[some], return_index=True)[1]]
                 some = some[self.ids[some] != own]
                 if len(some) >= k:
-                    kth = int(np.partition(self.vectors[some] @ query, len(some) - k)[len(some) - k])
+                    kth = int(np.partition(self.scores(some, query), len(some) - k)[len(some) - k])
                     bar = kth if bar is None else max(bar, kth)
             possible = np.arange(n) if bar is None else np.flatnonzero(most >= bar)
             if len(possible) * dims <= n * dims - added[stop - 1]:  # less work to score these alone
@@ -101,15 +113,26 @@ class Block:
         else:
             possible = np.arange(n)
         possible = possible[self.ids[possible] != own]
-        return self.ids[possible], self.vectors[possible] @ query
+        return self.ids[possible], self.scores(possible, query)
 
 
 def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` highest scores, ties by the smaller id; vectors equal in both count once."""
+    if len(scores) > 4 * k:
+        # Sorting the highest scores is enough, unless copies among them leave too few.
+        high = scores >= np.partition(scores, -4 * k)[-4 * k]
+        found = _sorted_once(ids[high], scores[high])
+        if len(found[0]) >= k:
+            return found[0][:k], found[1][:k]
+    ids, scores = _sorted_once(ids, scores)
+    return ids[:k], scores[:k]
+
+
+def _sorted_once(ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((ids, -scores))
     ids, scores = ids[order], scores[order]
     fresh = np.append(True, (ids[1:] != ids[:-1]) | (scores[1:] != scores[:-1]))[: len(ids)]
-    return ids[fresh][:k], scores[fresh][:k]
+    return ids[fresh], scores[fresh]
 
 
 def _matrix(vectors: pa.Array, dims: int = 1) -> np.ndarray:

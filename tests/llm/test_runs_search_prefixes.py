@@ -107,6 +107,32 @@ def test_search_ends_early_only_on_proof():
     assert np.mean(counts) < 2000
 
 
+def test_search_reads_few_postings(monkeypatch):
+    """Scoring promising vectors early gives a bar that ends the reading before half of the postings."""
+    vectors = np.rint(np.random.default_rng(2).normal(0, 8, (20_000, 64))).astype(np.int64)
+    block = impact_search.Block.of(np.arange(len(vectors)), vectors)
+    read, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda places, *rest: read.append(len(places)) or count(places, *rest))
+    for i in range(20):
+        block.search(vectors[i], i, 10, None)
+    assert sum(read) < 20 * vectors.size * 0.45
+
+
+@pytest.mark.parametrize("scale", [1, 1_000, 100_003])
+def test_scores_are_exact_at_any_size(scale):
+    vectors = np.rint(np.random.default_rng(3).normal(0, 8, (500, 16))).astype(np.int64) * scale + 1
+    block = impact_search.Block.of(np.arange(500), vectors)
+    for query in vectors[:20]:
+        assert block.scores(np.arange(500), query).tolist() == [sum(a * b for a, b in zip(v, query.tolist())) for v in vectors.tolist()]
+
+
+def test_best_counts_copies_once():
+    ids, scores = np.append(np.full(90, 7), np.arange(10, 40)), np.append(np.full(90, 50), np.arange(30) // 2)
+    found = impact_search.best(ids, scores, 4)
+    assert [x.tolist() for x in found] == [[7, 38, 39, 36], [50, 14, 14, 13]]
+    assert [x.tolist() for x in impact_search.best(ids[:90], scores[:90], 4)] == [[7], [50]]
+
+
 def test_embedding_job(spark, tmp_path):
     rows = [(i, [i / 64, -0.01, 1.0]) for i in range(45)] + [(60, [float("nan"), 0.0, 0.0]), (80, [float("inf"), 0.0, 0.0]), (100, None), (120, [None, 1.0, 1.0])]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
