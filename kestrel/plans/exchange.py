@@ -7,7 +7,7 @@ Also here: SQL over temporary views, for teams that state a summary in SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.iterate import cut_lineage
@@ -70,8 +70,10 @@ def discover_types(spark: SparkSession, data_dir: str, out_path: str | None = No
     text = spark.read.option("header", True).csv(delivery)
     found = cut_lineage(discovery.column_types(text))
     path = out_path or scratch_path(spark, "discovered")
-    discovery.with_types(text, {r["column_name"]: r["type"] for r in found.collect()}).write.mode("overwrite").parquet(path)
-    report("delivery", spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows loaded")))
+    typed = discovery.with_types(text, {r["column_name"]: r["type"] for r in found.collect()})
+    loaded = Observation()  # counts the rows as they are written
+    typed.observe(loaded, F.count(F.lit(1)).alias("rows loaded")).write.mode("overwrite").parquet(path)
+    report("delivery", spark.range(1).select(*[F.lit(n).alias(name) for name, n in loaded.get.items()]))
     return found
 
 

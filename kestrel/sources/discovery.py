@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ PATTERNS = {
     "double": r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z",
     "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z",
 }
+# The wider types that hold every value of a type, too.
+WIDER = {"int": ("bigint", "double"), "bigint": ("double",)}
 MISSING = ("", "NA")
 
 
@@ -22,7 +26,20 @@ def is_missing(column: str) -> Column:
 def fits(column: str, kind: str) -> Column:
     x = F.col(column)
     looks = x.rlike(PATTERNS[kind])
-    return looks if kind == "double" else looks & F.when(looks, x.try_cast(kind)).isNotNull()
+    return looks if kind == "double" else looks & x.try_cast(kind).isNotNull()
+
+
+def bits(kinds: Iterable[str]) -> int:
+    """A set of types as bits, the narrowest type lowest."""
+    return sum(1 << i for i, kind in enumerate(PATTERNS) if kind in kinds)
+
+
+def fitting(column: str) -> Column:
+    """The types that a value fits, as bits; NULL if it is missing.  Wider types than the first that fits aren't tried."""
+    found = F.when(is_missing(column), None)
+    for kind in PATTERNS:
+        found = found.when(fits(column, kind), bits({kind, *WIDER.get(kind, ())}))
+    return found.otherwise(0)
 
 
 def column_types(text: DataFrame) -> DataFrame:
@@ -33,12 +50,11 @@ def column_types(text: DataFrame) -> DataFrame:
     """
     aggs = []
     for name in text.columns:
-        known = ~is_missing(name)
         kind = F.lit("string")
         for option in reversed(PATTERNS):
-            kind = F.when(F.bool_and(F.when(known, fits(name, option))), option).otherwise(kind)
-        aggs.append(F.struct(F.lit(name).alias("column_name"), kind.alias("type"), F.count_if(~known).alias("missing")).alias(name))
-    return text.agg(*aggs).select(F.explode(F.array(*[F.col(f"`{c}`") for c in text.columns])).alias("c")).select("c.*")
+            kind = F.when(F.bit_and(F.col(f"`{name}`")).bitwiseAND(bits({option})) != 0, option).otherwise(kind)
+        aggs.append(F.struct(F.lit(name).alias("column_name"), kind.alias("type"), F.count_if(F.col(f"`{name}`").isNull()).alias("missing")).alias(name))
+    return text.select(*[fitting(name).alias(name) for name in text.columns]).agg(*aggs).select(F.explode(F.array(*[F.col(f"`{c}`") for c in text.columns])).alias("c")).select("c.*")
 
 
 def with_types(text: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -168,3 +168,15 @@ def test_types_found_from_text(spark, data_dir):
     assert found == {"int": ("int", 2), "bigint": ("bigint", 1), "double": ("double", 0), "timestamp": ("timestamp", 2), "string": ("string", 0), "empty": ("string", 4)}
     feed = {r.column_name: r.type for r in exchange.discover_types(spark, data_dir).collect()}
     assert feed["dep_delay"] == feed["year"] == "int" and feed["loaded_at"] == "timestamp" and feed["carrier"] == "string"
+
+
+def test_loading_a_delivery_counts_rows_as_it_writes_them(spark, tmp_path, monkeypatch):
+    """The report agrees with the stored table, which isn't read for it; odd and repeated rows are loaded too."""
+    rows = [(1, "a", "5"), (1, "a", "5"), (None, None, "NA"), (None, None, None), (3_000_000_000, " x", "7.5")]
+    spark.createDataFrame(rows, "id long, name string, size string").write.parquet(f"{tmp_path}/flights.parquet")
+    reports, plans = [], []
+    monkeypatch.setattr(exchange, "report", lambda title, found: plans.append(found.inputFiles()) or reports.append(found.first().asDict()))
+    found = exchange.discover_types(spark, str(tmp_path), f"{tmp_path}/typed").collect()
+    assert {tuple(r) for r in found} == {("id", "bigint", 2), ("name", "string", 2), ("size", "double", 2)}
+    assert reports == [{"rows loaded": 5}] and spark.read.parquet(f"{tmp_path}/typed").count() == 5
+    assert plans == [[]]
