trips_weighted_transitivity: count triangles per station pair

Symptom: With ten times the trips, CPU grew 22 times (power 1.34) and shuffled data from 14 to 306 MB.
Evidence: Every triangle was copied for its three corners and joined twice with the pair weights, 7.8 million rows for 285,000 trips; the trips were read and deduplicated seven times.
Fix: Count triangles per pair and weigh each pair once, at both ends; aggregate the trips to pairs once and keep those for the rest of the job.
Effect: at 1 GB of input CPU 710 -> 391 s, shuffle 3.20 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.10 GB, longest task 44 -> 6 s, peak JVM execution memory of a task 605 -> 111 MB; at 6 GB of input CPU 1074 -> 486 s, shuffle 9.36 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 0.61 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 639 -> 235 MB; with hot keys, at 1 GB of input CPU 714 -> 362 s, shuffle 3.10 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.10 GB, longest task 42 -> 5 s, peak JVM execution memory of a task 639 -> 110 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.columns import haversine_m
 from kestrel.operators import relational
 from kestrel.operators.graph import build, paths, reach, structure
+from kestrel.operators.iterate import cut_lineage
 from kestrel.sources import read_table
 
 
@@ -118,28 +119,16 @@ def weighted_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Barrat weighted clustering: per vertex, sum over its triangles of the two incident weights
     divided by strength * (degree - 1)."""
     t = trips(spark, data_dir)
-    w = build.undirected_weighted(t, "from_station_id", "to_station_id")
-    und = w.select("a", "b")
-    tri = structure.triangles(und)
-    wa = w.select(F.col("a").alias("p"), F.col("b").alias("q"), "weight")
-
-    def wt(x, y, name):
-        return F.least(x, y).alias(f"{name}_a"), F.greatest(x, y).alias(f"{name}_b")
-
-    per = tri.select(F.explode(F.array(
-        F.struct(F.col("x").alias("i"), F.col("y").alias("j"), F.col("z").alias("h")),
-        F.struct(F.col("y").alias("i"), F.col("x").alias("j"), F.col("z").alias("h")),
-        F.struct(F.col("z").alias("i"), F.col("x").alias("j"), F.col("y").alias("h")),
-    )).alias("r")).select("r.*")
-    per = per.join(wa.select(F.col("p").alias("_p1"), F.col("q").alias("_q1"), F.col("weight").alias("wij")),
-                   (F.least("i", "j") == F.col("_p1")) & (F.greatest("i", "j") == F.col("_q1")))
-    per = per.join(wa.select(F.col("p").alias("_p2"), F.col("q").alias("_q2"), F.col("weight").alias("wih")),
-                   (F.least("i", "h") == F.col("_p2")) & (F.greatest("i", "h") == F.col("_q2")))
-    num = per.groupBy(F.col("i").alias("id")).agg(F.sum(F.col("wij") + F.col("wih")).alias("_num"))
-    ends = w.select(F.col("a").alias("id"), "weight").unionByName(w.select(F.col("b").alias("id"), "weight"))
-    ks = ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"), F.sum("weight").alias("strength"))
-    v = build.endpoint_vertices(t, "from_station_id", "to_station_id")
-    j = v.join(ks, on="id", how="left").join(num, on="id", how="left").fillna(0, subset=["degree", "strength", "_num"])
+    links = cut_lineage(t.groupBy("from_station_id", "to_station_id").agg(F.count(F.lit(1)).alias("trips")))
+    w = cut_lineage(build.undirected_weighted(links, "from_station_id", "to_station_id", "trips"))
+    # A pair adds its weight at both ends, once for each triangle it is in: no triangle has to look up weights.
+    # Triangles are dealt out by station before they are counted, so no task counts pairs and sorts for their joins at once.
+    common = structure.edge_triangles(structure.triangles(w.select("a", "b")).repartition("x"))
+    ends = w.join(common, on=["a", "b"], how="left").select(F.explode(F.array("a", "b")).alias("id"), "weight", "common")
+    ks = ends.groupBy("id").agg(
+        F.count(F.lit(1)).alias("degree"), F.sum("weight").alias("strength"), F.sum(F.col("weight") * F.col("common")).alias("_num"))
+    v = build.endpoint_vertices(links, "from_station_id", "to_station_id")
+    j = v.join(ks, on="id", how="left").fillna(0, subset=["degree", "strength", "_num"])
     c = F.when(F.col("degree") >= 2, F.col("_num") / (F.col("strength") * (F.col("degree") - 1)))
     return j.select(F.col("id").alias("station_id"), F.col("degree").cast("long"), F.col("strength").cast("long"),
                     c.alias("weighted_transitivity"))

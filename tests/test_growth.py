@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import build, centrality, components
-from kestrel.plans import calls, exchange
+from kestrel.plans import calls, exchange, trips
 from kestrel.streaming import flights_daily
 from kestrel.plans.flights import FEED_SCHEMA, raw_feed
 
@@ -108,3 +108,13 @@ def test_csv_parts_grow_in_number_not_in_size(spark):
     back = exchange.flights_csv_roundtrip(spark, folder, rows_per_part=rows // 7)
     assert len(back.inputFiles()) >= 7
     assert back.count() == rows
+
+
+def test_station_triangles_share_one_pair_table(spark, tmp_path):
+    """Trips are read once, for the pairs; loops, repeated trips and trips without an end keep their part."""
+    rows = [(1, 1, 2), (1, 1, 2), (2, 2, 1), (3, 2, 3), (4, 3, 1), (5, 3, 4), (6, 5, 5), (7, None, 1), (8, 6, None)]
+    spark.createDataFrame(rows, "trip_id long, from_station_id int, to_station_id int").write.parquet(f"{tmp_path}/bike_trips.parquet")
+    found = trips.weighted_transitivity(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 2, 3, 1.0), (2, 2, 3, 1.0), (3, 3, 3, 2 / 6), (4, 1, 1, None), (5, 0, 0, None), (6, 0, 0, None), (None, 0, 0, None)}
+    assert "parquet" not in found._jdf.queryExecution().optimizedPlan().toString()
